@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, ranking, reports
+from spendlens.operators import anomalies, insights, ranking, reports
 from spendlens.sources.tables import LEDGER_ROWS, read_table
 
 
@@ -343,3 +343,111 @@ def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from spendlens.operators.dashboards import dashboard_report as build
     return build(ledger(spark, tables_dir))
+
+
+def insight_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_top_categories(ledger(spark, tables_dir))
+
+
+def insight_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_top_merchants(ledger(spark, tables_dir))
+
+
+def insight_unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_unusual_amounts(ledger(spark, tables_dir))
+
+
+def insight_repeated_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_repeated_charges(ledger(spark, tables_dir))
+
+
+def insight_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_weekend(ledger(spark, tables_dir))
+
+
+def insight_late_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_late_night(ledger(spark, tables_dir))
+
+
+def generate_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.generate_insights(ledger(spark, tables_dir))
+
+
+# Merchant names title-cased: each letter run starts upper-case, the rest lower-case.
+_TITLE_SQL = ("array_to_string(list_transform(regexp_extract_all({m}, '(\\pL+|\\PL+)'), "
+              "lambda r: CASE WHEN regexp_matches(r, '^\\pL') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '')")
+
+INSIGHT_TOP_CATEGORIES_SQL = """
+WITH c AS (SELECT user_id, category, sum(amount) AS total, count(*) AS n FROM ledger_rows
+           WHERE NOT coalesce(is_credit, false) GROUP BY ALL),
+r AS (SELECT *, sum(total) OVER (PARTITION BY user_id) AS ut,
+        row_number() OVER (PARTITION BY user_id ORDER BY total DESC, category) AS rk FROM c)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, 'spending_summary' AS type, category || ' Spending' AS title,
+  'You spent €' || printf('%.2f', CAST(total AS DOUBLE)) || ' on ' || category || ' ('
+    || printf('%.0f', CASE WHEN ut > 0 THEN 100.0 * CAST(total AS DOUBLE) / CAST(ut AS DOUBLE) ELSE 0.0 END)
+    || '% of total spending) across ' || CAST(n AS VARCHAR) || ' transactions. Average: €'
+    || printf('%.2f', CAST(total AS DOUBLE) / n) || ' per transaction.' AS description,
+  category, CAST(NULL AS VARCHAR) AS merchant, CAST(total AS DOUBLE) AS amount, n AS count,
+  CAST(NULL AS VARCHAR) AS severity, CAST(NULL AS VARCHAR) AS transaction_id
+FROM r WHERE rk <= 3
+"""
+
+INSIGHT_TOP_MERCHANTS_SQL = f"""
+WITH c AS (SELECT user_id, merchant, sum(amount) AS total, count(*) AS n FROM ledger_rows
+           WHERE NOT coalesce(is_credit, false) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total DESC, merchant) AS rk,
+        {_TITLE_SQL.format(m='merchant')} AS m FROM c)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, 'top_merchant' AS type, 'Top Merchant: ' || m AS title,
+  'You spent €' || printf('%.2f', CAST(total AS DOUBLE)) || ' at ' || m || ' across ' || CAST(n AS VARCHAR)
+    || ' visits. Average: €' || printf('%.2f', CAST(total AS DOUBLE) / n) || ' per visit.' AS description,
+  CAST(NULL AS VARCHAR) AS category, merchant, CAST(total AS DOUBLE) AS amount, n AS count,
+  CAST(NULL AS VARCHAR) AS severity, CAST(NULL AS VARCHAR) AS transaction_id
+FROM r WHERE rk <= 3
+"""
+
+INSIGHT_UNUSUAL_AMOUNTS_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id) AS rk FROM ledger_rows
+           WHERE is_amount_anomaly)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, 'anomaly_alert' AS type, 'Unusual Amount Detected' AS title,
+  'Transaction of €' || printf('%.2f', CAST(amount AS DOUBLE)) || ' at ' || {_TITLE_SQL.format(m='merchant')}
+    || ' is significantly higher than your typical ' || category || ' spending.' AS description,
+  category, merchant, CAST(amount AS DOUBLE) AS amount, CAST(NULL AS BIGINT) AS count, 'high' AS severity, transaction_id
+FROM r WHERE rk <= 3
+"""
+
+INSIGHT_REPEATED_CHARGES_SQL = f"""
+WITH c AS (SELECT user_id, merchant, count(*) AS n FROM ledger_rows WHERE is_frequency_anomaly GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY merchant) AS rk FROM c)
+SELECT user_id, CAST(rk AS INTEGER) AS rank, 'anomaly_alert' AS type, 'Repeated Charges Detected' AS title,
+  'Multiple charges (' || CAST(n AS VARCHAR) || ') from ' || {_TITLE_SQL.format(m='merchant')}
+    || ' detected. Please verify these are not duplicates.' AS description,
+  CAST(NULL AS VARCHAR) AS category, merchant, CAST(NULL AS DOUBLE) AS amount, n AS count, 'medium' AS severity,
+  CAST(NULL AS VARCHAR) AS transaction_id
+FROM r WHERE rk <= 2
+"""
+
+INSIGHT_WEEKEND_SQL = """
+WITH a AS (
+  SELECT user_id,
+    sum(amount) FILTER (WHERE is_weekend) AS we_sum, count(DISTINCT CAST(transaction_date AS DATE)) FILTER (WHERE is_weekend) AS we_days,
+    sum(amount) FILTER (WHERE NOT is_weekend) AS wd_sum, count(DISTINCT CAST(transaction_date AS DATE)) FILTER (WHERE NOT is_weekend) AS wd_days
+  FROM ledger_rows GROUP BY user_id),
+b AS (SELECT user_id, CAST(we_sum AS DOUBLE) / we_days AS we, CAST(wd_sum AS DOUBLE) / wd_days AS wd FROM a
+      WHERE we_days > 0 AND wd_days > 0)
+SELECT user_id, 1 AS rank, 'trend' AS type, 'Weekend Spending Pattern' AS title,
+  'You spend ' || printf('%.0f', (we / wd - 1) * 100) || '% more on weekends (€' || printf('%.2f', we)
+    || '/day) compared to weekdays (€' || printf('%.2f', wd) || '/day).' AS description,
+  CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS merchant, we AS amount, CAST(NULL AS BIGINT) AS count,
+  CAST(NULL AS VARCHAR) AS severity, CAST(NULL AS VARCHAR) AS transaction_id
+FROM b WHERE wd > 0 AND we > 1.2 * wd
+"""
+
+INSIGHT_LATE_NIGHT_SQL = """
+WITH a AS (SELECT user_id, count(*) AS n, sum(amount) AS total FROM ledger_rows WHERE is_night GROUP BY user_id)
+SELECT user_id, 1 AS rank, 'trend' AS type, 'Late-Night Transactions' AS title,
+  'You made ' || CAST(n AS VARCHAR) || ' transactions late at night (12am-6am), totaling €' || printf('%.2f', CAST(total AS DOUBLE))
+    || '. Consider reviewing these for accuracy.' AS description,
+  CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS merchant, CAST(total AS DOUBLE) AS amount, n AS count,
+  CAST(NULL AS VARCHAR) AS severity, CAST(NULL AS VARCHAR) AS transaction_id
+FROM a WHERE n > 5
+"""
