@@ -451,3 +451,32 @@ SELECT user_id, 1 AS rank, 'trend' AS type, 'Late-Night Transactions' AS title,
   CAST(NULL AS VARCHAR) AS severity, CAST(NULL AS VARCHAR) AS transaction_id
 FROM a WHERE n > 5
 """
+
+
+def rescore_ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill: recompute flags and scores for the stored ledger, rewrite the ledger with
+    them as a new snapshot and return the rows whose stored values differed."""
+    from spendlens.sources.snapshots import write_snapshot
+    from spendlens.sources.workspace import new_run_dir
+
+    tx = ledger(spark, tables_dir)
+    fresh = anomalies.detect_anomalies(tx)
+    flag_cols = ["is_amount_anomaly", "is_frequency_anomaly", "is_merchant_anomaly", "anomaly_score"]
+    stored = tx.select("id", *[F.col(c).alias(f"stored_{c}") for c in flag_cols])
+    j = fresh.join(stored, "id")
+    changed = F.col("stored_anomaly_score").isNull()
+    for c in flag_cols:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+    diff = j.where(changed).select("id", *flag_cols, F.col("stored_anomaly_score").alias("stored_score"))
+    rewritten = tx.drop(*flag_cols).join(fresh, "id").select(*tx.columns)
+    write_snapshot(rewritten, new_run_dir(spark, LEDGER_ROWS))
+    return diff
+
+
+RESCORE_LEDGER_ANOMALIES_SQL = _FLAGS_SQL + """
+SELECT id, a_flag AS is_amount_anomaly, f_flag AS is_frequency_anomaly, m_flag AS is_merchant_anomaly,
+  score AS anomaly_score, anomaly_score AS stored_score
+FROM flags
+WHERE anomaly_score IS NULL OR a_flag <> is_amount_anomaly OR f_flag <> is_frequency_anomaly
+  OR m_flag <> is_merchant_anomaly OR score <> anomaly_score
+"""

@@ -38,6 +38,7 @@ CASES = [
     ("insight_repeated_charges", L.INSIGHT_REPEATED_CHARGES_SQL),
     ("insight_weekend", L.INSIGHT_WEEKEND_SQL),
     ("insight_late_night", L.INSIGHT_LATE_NIGHT_SQL),
+    ("rescore_ledger_anomalies", L.RESCORE_LEDGER_ANOMALIES_SQL),
 ]
 
 
