@@ -27,12 +27,14 @@ SEPARATOR_CLASS = r"[-_*@.|#:/;]"
 CODE_WORD = r"(?U)\b[a-z\d]*\d[a-z\d]*\b"
 
 WHITESPACE_RUN = r"(?U)\s+"
-EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Every character Unicode treats as white space (spaces, tabs, line breaks,
+# no-break and typographic spaces), derived from the rule rather than listed.
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x3100) if chr(c).isspace())
 
 
 def strip_ws(c: Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) from both ends."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:

@@ -36,8 +36,15 @@ DEFAULT_AS_OF = dt.datetime(2025, 7, 31)
 
 
 def statement_lines(raw: DataFrame) -> DataFrame:
-    """One row per line: copies from a file delivered twice are dropped."""
-    return raw.dropDuplicates(list(LINE_KEY))
+    """One row per line: copies from a file delivered twice are dropped.
+
+    Rows are hash-partitioned on the line key first.  Copies are rare, so a
+    map-side combine would shrink nothing; this way the one shuffle dedup needs
+    is the only one, and the dedup runs on its partitions in parallel.
+    Copies are identical rows, so ``distinct`` removes them; it groups on the
+    columns themselves, which the hash aggregate handles without sorting.
+    """
+    return raw.repartition(*LINE_KEY).distinct()
 
 
 def upload_id(user: Column, filename: Column) -> Column:
@@ -98,10 +105,11 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
 def first_per_id(lines: DataFrame) -> DataFrame:
     """Keep the first line (smallest line_no) of each stripped id within its file; lines
     with a null or empty id are all kept.  Adds ``tid``, the stripped id."""
-    valid = has_id()
-    w = Window.partitionBy(*FILE_KEY, F.when(valid, stripped_id()), F.when(~valid, F.col("line_no"))).orderBy("line_no")
-    ranked = lines.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") == 1).drop("_rn").withColumn("tid", stripped_id())
+    keyed = lines.withColumn("tid", stripped_id()).withColumn("_has", F.coalesce(F.col("tid") != "", F.lit(False)))
+    w = Window.partitionBy(*FILE_KEY, F.when(F.col("_has"), F.col("tid")),
+                           F.when(~F.col("_has"), F.col("line_no"))).orderBy("line_no")
+    ranked = keyed.withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).drop("_rn", "_has")
 
 
 def dedupe_first(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,14 @@ from spendlens.sources.workspace import new_run_dir
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statement lines with re-delivered copies removed."""
-    return statements.statement_lines(read_table(spark, tables_dir, STATEMENT_ROWS))
+    """Statement lines with re-delivered copies removed.
+
+    Most jobs read the lines in several branches (dedup, owners, audit), so
+    they are persisted (memory, spilling to disk) and computed once; the same
+    plan requested again reuses the cached data.
+    """
+    return statements.statement_lines(read_table(spark, tables_dir, STATEMENT_ROWS)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
 
 # Statement lines with copies removed, shared by the SQL below.
