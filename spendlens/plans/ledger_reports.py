@@ -456,7 +456,7 @@ FROM a WHERE n > 5
 def rescore_ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: recompute flags and scores for the stored ledger, rewrite the ledger with
     them as a new snapshot and return the rows whose stored values differed."""
-    from spendlens.sources.snapshots import write_snapshot
+    from spendlens.sources.ledger_store import write_ledger
     from spendlens.sources.workspace import new_run_dir
 
     tx = ledger(spark, tables_dir)
@@ -469,7 +469,7 @@ def rescore_ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
     diff = j.where(changed).select("id", *flag_cols, F.col("stored_anomaly_score").alias("stored_score"))
     rewritten = tx.drop(*flag_cols).join(fresh, "id").select(*tx.columns)
-    write_snapshot(rewritten, new_run_dir(spark, LEDGER_ROWS))
+    write_ledger(rewritten, new_run_dir(spark, LEDGER_ROWS))
     return diff
 
 

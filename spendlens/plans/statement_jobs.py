@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import merge, statements
+from spendlens.sources.ledger_store import write_ledger
 from spendlens.sources.snapshots import write_snapshot
 from spendlens.sources.tables import (
     BANK_USERS, LEDGER_ROWS, LOOKUP_REQUESTS, PURGE_REQUESTS, STATEMENT_ROWS, UPLOAD_LOG, read_table,
@@ -257,7 +258,7 @@ def purge_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = read_table(spark, tables_dir, BANK_USERS)
     report = write_snapshot(merge.purge_report(requests, ledger, uploads, users), new_run_dir(spark, "purge_report"))
     run = new_run_dir(spark, "purge")
-    write_snapshot(merge.without_users(ledger, requests), f"{run}/{LEDGER_ROWS}")
+    write_ledger(merge.without_users(ledger, requests), f"{run}/{LEDGER_ROWS}")
     write_snapshot(merge.without_users(uploads, requests), f"{run}/{UPLOAD_LOG}")
     return report
 
