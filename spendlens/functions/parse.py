@@ -54,3 +54,8 @@ def parse_first(c: Column, formats: tuple[str, ...]) -> Column:
     """Parse with the first layout that matches the whole trimmed value."""
     t = strip_ws(c)
     return F.coalesce(*[parse_ntz(t, f) for f in formats])
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal; no time zone is involved."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.parse import (
-    DATE_FORMATS, TIMESTAMP_FORMATS, is_decimal_text, parse_amount, parse_first, parse_flag,
+    DATE_FORMATS, TIMESTAMP_FORMATS, is_decimal_text, ntz_literal, parse_amount, parse_first, parse_flag,
 )
 from spendlens.functions.text import is_blank, normalize_description, normalize_merchant, strip_ws
 
@@ -126,7 +126,7 @@ def coerce_dates(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     date when unreadable), with ``date_valid`` and ``has_time``."""
     d = parse_first(F.col("transaction_date"), date_formats)
     t = parse_first(F.col("timestamp"), timestamp_formats)
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     date = F.coalesce(d, as_of_lit)
     return lines.select(
         *LINE_KEY,

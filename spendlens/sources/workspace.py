@@ -35,3 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path (not yet created) for one run of one job."""
     return f"{checkpoint_root(spark)}/spendlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage: persist, checkpoint to the shared
+    checkpoint folder, then release the cached copy.  Without the persist the
+    checkpoint would compute the plan a second time to write it."""
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
+def reuse(df):
+    """Keep ``df`` (memory, spilling to disk) for a job that reads it in several
+    branches; it is computed on first use and reused after."""
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
