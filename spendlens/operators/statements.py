@@ -64,6 +64,35 @@ def read_statements(lines: DataFrame) -> DataFrame:
     return t.select("user_id", "upload_id", "filename", "row_seq", *STATEMENT_COLUMNS)
 
 
+class MissingColumnsError(ValueError):
+    """An upload lacks required columns; ``missing`` names all of them."""
+
+    def __init__(self, missing: list[str]):
+        self.missing = missing
+        super().__init__("Missing required columns: " + ", ".join(missing))
+
+
+def resolve_columns(df: DataFrame) -> DataFrame:
+    """Map an upload's columns onto the thirteen statement columns.
+
+    transaction_id, transaction_date, amount, merchant and a description are
+    required; ``clean_description`` is preferred and ``description`` used when it
+    is absent.  Every missing name is reported at once.  Optional columns that
+    are absent become null.
+    """
+    cols = set(df.columns)
+    missing = [c for c in ("transaction_id", "transaction_date", "amount", "merchant") if c not in cols]
+    if "clean_description" not in cols and "description" not in cols:
+        missing.append("clean_description or description")
+    if missing:
+        raise MissingColumnsError(missing)
+    text = "clean_description" if "clean_description" in cols else "description"
+    keep = [c for c in df.columns if c not in STATEMENT_COLUMNS and c != "clean_description"]
+    out = [F.col(text).alias("description") if c == "description"
+           else (F.col(c) if c in cols else F.lit(None).cast("string").alias(c)) for c in STATEMENT_COLUMNS]
+    return df.select(*keep, *out)
+
+
 def check_statement_columns(lines: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Per file, every required column that is null on all its lines, in order, and ``ok``."""
     agg = lines.groupBy(*FILE_KEY).agg(*[F.count(c).alias(f"_n_{c}") for c in required])

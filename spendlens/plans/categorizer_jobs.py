@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.parse import DECIMAL_NUMBER, MONEY, parse_ntz
 from spendlens.functions.text import normalize_description, strip_ws
 from spendlens.operators import categorizer as cz
 from spendlens.operators import statements, text_features as tf
+from spendlens.operators.clean_load import strict_load
 from spendlens.sources.snapshots import write_snapshot
 from spendlens.sources.tables import CLEAN_ROWS, LEDGER_ROWS, STATEMENT_ROWS, read_table
 from spendlens.sources.workspace import new_run_dir
@@ -225,45 +225,24 @@ SELECT 'stored' AS model, CAST(sum(support) AS BIGINT) AS n, sum(tp) / sum(suppo
 """
 
 
-# Text of the boolean columns in a cleaned file.
-_BOOL_TEXT = ("true", "false")
-_CLEAN_BOOLEANS = ("is_credit", "is_weekend", "is_night", "is_amount_anomaly", "is_frequency_anomaly",
-                   "is_merchant_anomaly")
-
-
 def load_clean_statements(spark: SparkSession, tables_dir: str, user_id: str = "demo_user") -> DataFrame:
     """Strictly load cleaned files for ``user_id``: a file loads only when every value of
     every row parses; rows of loaded files are written to a new ledger snapshot, the
     failed files to a report next to it."""
-    rows = clean_rows(spark, tables_dir)
-    date = parse_ntz(F.col("transaction_date"), "yyyy-MM-dd")
-    ts = parse_ntz(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss")
-    amount_ok = F.coalesce(strip_ws(F.col("amount")).rlike(DECIMAL_NUMBER), F.lit(False))
-    checks = [date.isNotNull(), ts.isNotNull(), amount_ok]
-    checks += [F.coalesce(F.lower(strip_ws(F.col(c))).isin(*_BOOL_TEXT), F.lit(False)) for c in _CLEAN_BOOLEANS]
-    checks += [strip_ws(F.col(c)).try_cast("int").isNotNull() & F.col(c).isNotNull() for c in ("hour_of_day", "day_of_week")]
-    row_ok = checks[0]
-    for c in checks[1:]:
-        row_ok = row_ok & c
-    judged = rows.withColumn("_ok", F.coalesce(row_ok, F.lit(False)))
-    files = judged.groupBy("filename").agg(F.bool_and("_ok").alias("_file_ok"),
-                                           F.count_if(~F.col("_ok")).alias("bad_rows"))
-    j = judged.join(files, "filename")
-    flag = {c: (F.lower(strip_ws(F.col(c))) == "true").alias(c) for c in _CLEAN_BOOLEANS}
-    loaded = j.where("_file_ok").select(
-        F.lit(user_id).alias("user_id"), "filename", "line_no", "transaction_id",
-        date.alias("transaction_date"), ts.alias("timestamp"),
-        F.round(strip_ws(F.col("amount")).try_cast("decimal(38,16)"), 2).cast(MONEY).alias("amount"),
-        F.coalesce(F.col("currency"), F.lit("EUR")).alias("currency"), "payment_method", flag["is_credit"],
-        "merchant", F.coalesce(F.col("clean_description"), F.col("merchant")).alias("clean_description"),
-        "category",
-        strip_ws(F.col("hour_of_day")).cast("int").alias("hour_of_day"),
-        strip_ws(F.col("day_of_week")).cast("int").alias("day_of_week"),
-        flag["is_weekend"], flag["is_night"], flag["is_amount_anomaly"], flag["is_frequency_anomaly"],
-        flag["is_merchant_anomaly"], F.lit(None).cast("double").alias("anomaly_score"),
-    )
+    loaded, failed = strict_load(clean_rows(spark, tables_dir), user_id)
+    run = new_run_dir(spark, "clean_load")
+    write_snapshot(failed, f"{run}/failed_files")
+    return write_snapshot(loaded, f"{run}/{LEDGER_ROWS}")
+
+
+def load_clean_csv(spark: SparkSession, path: str, user_id: str) -> DataFrame:
+    """The same strict load from cleaned CSV files under ``path`` (as written by the
+    offline cleaner)."""
+    from spendlens.sources.statement_files import read_clean_files
+
+    loaded, failed = strict_load(read_clean_files(spark, path), user_id)
     run = new_run_dir(spark, "clean_load")
-    write_snapshot(files.where(~F.col("_file_ok")).select("filename", "bad_rows"), f"{run}/failed_files")
+    write_snapshot(failed, f"{run}/failed_files")
     return write_snapshot(loaded, f"{run}/{LEDGER_ROWS}")
 
 
