@@ -239,3 +239,28 @@ def approx_amount_percentiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("p")[1].alias("p90"),
         F.col("p")[2].alias("p99"),
     )
+
+
+def monthly_spend_trend(tx: DataFrame) -> DataFrame:
+    """Per user and calendar month of ``transaction_date``: debit total and count, the
+    previous active month's total, and the change against it (absolute and percent;
+    percent null when there is no positive earlier total).
+
+    Months are aggregated first, so the window that finds the previous month runs
+    over one row per user and month.
+    """
+    month = F.trunc(F.to_date("transaction_date"), "month")
+    per = tx.where(is_debit()).groupBy("user_id", month.alias("month")).agg(
+        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("count"))
+    prev = F.lag("total").over(Window.partitionBy("user_id").orderBy("month"))
+    out = per.withColumn("_prev", prev)
+    return out.select(
+        "user_id", "month",
+        F.col("total").cast(MONEY_SUM).alias("total"),
+        "count",
+        F.col("_prev").cast(MONEY_SUM).alias("previous_total"),
+        (F.col("total") - F.col("_prev")).cast(MONEY_SUM).alias("change"),
+        F.when(F.col("_prev") > 0,
+               F.lit(100.0) * (F.col("total") - F.col("_prev")).cast("double") / F.col("_prev").cast("double")
+               ).alias("change_pct"),
+    )

@@ -480,3 +480,18 @@ FROM flags
 WHERE anomaly_score IS NULL OR a_flag <> is_amount_anomaly OR f_flag <> is_frequency_anomaly
   OR m_flag <> is_merchant_anomaly OR score <> anomaly_score
 """
+
+
+def monthly_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_spend_trend(ledger(spark, tables_dir))
+
+
+MONTHLY_SPEND_TREND_SQL = """
+WITH m AS (SELECT user_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, sum(amount) AS total,
+             count(*) AS count FROM ledger_rows WHERE NOT coalesce(is_credit, false) GROUP BY ALL),
+p AS (SELECT *, lag(total) OVER (PARTITION BY user_id ORDER BY month) AS prev FROM m)
+SELECT user_id, month, CAST(total AS DECIMAL(28,2)) AS total, count, CAST(prev AS DECIMAL(28,2)) AS previous_total,
+  CAST(total - prev AS DECIMAL(28,2)) AS change,
+  CASE WHEN prev > 0 THEN 100.0 * CAST(total - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS change_pct
+FROM p
+"""

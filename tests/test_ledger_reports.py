@@ -39,6 +39,7 @@ CASES = [
     ("insight_weekend", L.INSIGHT_WEEKEND_SQL),
     ("insight_late_night", L.INSIGHT_LATE_NIGHT_SQL),
     ("rescore_ledger_anomalies", L.RESCORE_LEDGER_ANOMALIES_SQL),
+    ("monthly_spend_trend", L.MONTHLY_SPEND_TREND_SQL),
 ]
 
 
