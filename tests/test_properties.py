@@ -65,3 +65,20 @@ def test_every_kept_line_has_one_outcome(spark, sf001):
     assert r.ledger.select("transaction_id").distinct().count() == r.ledger.count()
     assert r.ledger.select("id").distinct().count() == r.ledger.count()
     assert r.ledger.where(F.col("amount") < Decimal("0")).count() == 0
+
+
+def test_configure_keeps_explicit_settings(spark):
+    from spendlens.session import RECOMMENDED, configure, explicit_settings
+
+    chosen = explicit_settings(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32m")
+    try:
+        configure(spark)
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == RECOMMENDED["spark.sql.files.maxPartitionBytes"]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        for key in list(RECOMMENDED):
+            if key not in chosen:
+                spark.conf.unset(key)
