@@ -1,0 +1,109 @@
+"""A ledger kept as versions that rewrite only the user buckets they change.
+
+Layout under ``root``::
+
+    data/v=<n>/attempt=<id>/user_bucket=<b>/   rows of bucket b written by version n
+    manifest/v=<n>/attempt=<id>/               (user_bucket, path) of every live bucket
+
+Version ``n`` is committed once a manifest attempt of it has ``_SUCCESS``; the
+first such attempt is the version.  A retried version writes a new attempt
+instead of replacing files.  A new version
+writes the new content of the buckets it touches and a manifest that points
+those buckets at the new folders and every other bucket at the folder it
+already had, so an upload touching a few users rewrites a few buckets, not the
+ledger.  Nothing is deleted; older versions stay readable.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendlens.sources.ledger_store import BUCKET_COLUMN, DEFAULT_BUCKETS, user_bucket
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_manifests(spark: SparkSession, root: str) -> dict[int, str]:
+    """Version -> its first committed manifest attempt."""
+    p, fs = _fs(spark, f"{root}/manifest")
+    out: dict[int, str] = {}
+    if not fs.exists(p):
+        return out
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not name.startswith("v="):
+            continue
+        for att in sorted(a.getPath().toString() for a in fs.listStatus(st.getPath())):
+            mark, mfs = _fs(spark, f"{att}/_SUCCESS")
+            if mfs.exists(mark):
+                out[int(name[2:])] = att
+                break
+    return out
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers with a committed manifest, ascending."""
+    return sorted(_committed_manifests(spark, root))
+
+
+def manifest(spark: SparkSession, root: str, version: int) -> dict[int, str]:
+    """Bucket -> data folder of one committed version (one row per bucket)."""
+    rows = spark.read.parquet(_committed_manifests(spark, root)[version]).collect()
+    return {r[BUCKET_COLUMN]: r.path for r in rows}
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None,
+                 buckets: list[int] | None = None) -> DataFrame:
+    """The ledger as of ``version`` (default: latest), optionally only some buckets.
+    Rows keep their ``user_bucket`` column."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed ledger version under {root}")
+    v = versions[-1] if version is None else version
+    live = manifest(spark, root, v)
+    chosen = sorted(live) if buckets is None else sorted(b for b in buckets if b in live)
+    if not chosen:
+        schema = spark.read.parquet(*[live[b] for b in sorted(live)][:1]).schema if live else None
+        if schema is None:
+            raise FileNotFoundError(f"ledger version {v} under {root} is empty")
+        return spark.createDataFrame([], schema).withColumn(BUCKET_COLUMN, F.lit(None).cast("int"))
+    paths = [live[b] for b in chosen]
+    df = spark.read.parquet(*paths)
+    bucket = F.regexp_extract(F.col("_metadata.file_path"), BUCKET_COLUMN + r"=(\d+)", 1).cast("int")
+    return df.withColumn(BUCKET_COLUMN, bucket)
+
+
+def commit_version(spark: SparkSession, root: str, version: int, rows: DataFrame,
+                   touched: list[int], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write ``rows`` as the new content of the ``touched`` buckets and commit
+    ``version``.  A touched bucket left without rows drops out of the manifest."""
+    if version in committed_versions(spark, root):
+        return
+    attempt = uuid.uuid4().hex
+    data = f"{root}/data/v={version}/attempt={attempt}"
+    laid_out = rows.drop(BUCKET_COLUMN).withColumn(BUCKET_COLUMN, user_bucket(F.col("user_id"), buckets))
+    laid_out.repartition(BUCKET_COLUMN).sortWithinPartitions("user_id", "transaction_date").write.mode(
+        "errorifexists").partitionBy(BUCKET_COLUMN).parquet(data)
+    earlier = [v for v in committed_versions(spark, root) if v < version]
+    live = manifest(spark, root, earlier[-1]) if earlier else {}
+    for b in touched:
+        live.pop(b, None)
+    p, fs = _fs(spark, data)
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(BUCKET_COLUMN + "="):
+            live[int(name.split("=", 1)[1])] = f"{data}/{name}"
+    spark.createDataFrame(sorted(live.items()), f"{BUCKET_COLUMN} int, path string").coalesce(1).write.mode(
+        "errorifexists").parquet(f"{root}/manifest/v={version}/attempt={attempt}")
+
+
+def buckets_of(users: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Distinct buckets of the ``user_id`` values in ``users`` (at most ``buckets`` numbers)."""
+    return [r[0] for r in users.select(user_bucket(F.col("user_id"), buckets).alias("b")).distinct().collect()]
