@@ -210,9 +210,9 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLASSIFICATION_REPORT_SQL = _STORED_SQL + """
 SELECT label, precision, recall, f1, support FROM g
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM g
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM g
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-  sum(f1 * support) / sum(support), sum(support) FROM g
+  sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM g
 """
 
 

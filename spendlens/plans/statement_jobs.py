@@ -176,7 +176,7 @@ def resolve_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 RESOLVE_CATEGORY_SQL = _LINES_SQL + f"""
 SELECT user_id, filename, line_no, coalesce({_blank_null_sql('category')}, 'Other') AS category,
   CASE WHEN {_blank_null_sql('category')} IS NULL THEN 'default' ELSE 'given' END AS category_source,
-  CASE WHEN {_blank_null_sql('category')} IS NULL THEN 0.0 END AS prediction_confidence
+  CASE WHEN {_blank_null_sql('category')} IS NULL THEN CAST(0.0 AS DOUBLE) END AS prediction_confidence
 FROM lines
 """
 
