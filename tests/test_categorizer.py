@@ -97,3 +97,24 @@ def test_model_info(spark, sf001):
     assert r.model_type == "logistic_regression" and r.max_features == 30000
     assert 0 < r.vocabulary_size <= 30000 and r.size_bytes > 0
     assert r.classes == sorted(r.classes)
+
+
+def test_categorize_uploads_predicts_whole_files_missing_a_category(spark, sf001, duck001):
+    out = {(r.user_id, r.filename, r.line_no): r for r in C.categorize_uploads(spark, sf001).collect()}
+    raw = duck001.execute("""
+        SELECT DISTINCT ON (user_id, filename, line_no) user_id, filename, line_no, category,
+          bool_or(category IS NULL OR trim(category, ' ' || chr(9)) = '') OVER (PARTITION BY user_id, filename) AS needs
+        FROM statement_rows""").fetchall()
+    assert len(out) == len(raw)
+    labels = set()
+    for user, name, line, category, needs in raw:
+        r = out[(user, name, line)]
+        given = (category or "").strip()
+        assert r.predicted == needs
+        if needs:
+            assert r.predicted_category is not None and 0 < r.prediction_confidence <= 1
+            assert r.category == (given or r.predicted_category)
+            labels.add(r.predicted_category)
+        else:
+            assert r.predicted_category is None and r.prediction_confidence is None and r.category == given
+    assert labels and labels <= {"Bills", "Entertainment", "Food", "Healthcare", "Other", "Shopping", "Transport"}
