@@ -118,3 +118,11 @@ def test_categorize_uploads_predicts_whole_files_missing_a_category(spark, sf001
         else:
             assert r.predicted_category is None and r.prediction_confidence is None and r.category == given
     assert labels and labels <= {"Bills", "Entertainment", "Food", "Healthcare", "Other", "Shopping", "Transport"}
+
+
+def test_forest_beats_majority_class(spark, sf0001):
+    out = C.train_forest_categorizer(spark, sf0001).first()
+    split = C.stratified_split(spark, sf0001).where("is_test")
+    top = split.groupBy("category").count().orderBy(F.desc("count")).first()["count"]
+    assert out.model == "forest" and out.accuracy > top / split.count()
+    assert out.n_test == split.count()

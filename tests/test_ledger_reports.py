@@ -113,3 +113,19 @@ def test_title_case_rule(spark):
     df = spark.createDataFrame([("ROSA'S CAFE",), ("h&m",), ("m7toll shop",), (None,), ("",)], "m string")
     got = [r[0] for r in df.select(title_case(F.col("m"))).collect()]
     assert got == ["Rosa'S Cafe", "H&M", "M7Toll Shop", None, ""]
+
+
+def test_dashboard_parts_equal_the_flat_reports(spark, sf001):
+    d = L.dashboard_report(spark, sf001)
+    summary = d.select("user_id", "summary.total_income", "summary.total_spending", "summary.net",
+                       "summary.num_transactions", "summary.avg_transaction")
+    flat = L.spending_summary(spark, sf001)
+    assert summary.exceptAll(flat).count() == 0 and flat.exceptAll(summary).count() == 0
+    recent = d.select("user_id", F.explode("recent_transactions").alias("r")).select("user_id", "r.*")
+    base = L.recent_transactions(spark, sf001)
+    assert recent.exceptAll(base).count() == 0 and base.exceptAll(recent).count() == 0
+    counts = {r.user_id: r.anomalous for r in L.ledger_counts(spark, sf001).where("user_id IS NOT NULL").collect()}
+    assert {r.user_id: r.anomaly_count for r in d.collect()} == counts
+    ins = d.select("user_id", F.explode("insights").alias("i")).select("user_id", "i.*")
+    gen = L.generate_insights(spark, sf001)
+    assert ins.exceptAll(gen).count() == 0 and gen.exceptAll(ins).count() == 0
