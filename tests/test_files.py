@@ -79,3 +79,20 @@ def test_load_clean_csv_is_all_or_nothing_per_file(spark):
     r = [x for x in out if x.transaction_id == "G1"][0]
     assert str(r.amount) == "12.35" and r.currency == "EUR" and r.clean_description == "shop"
     assert r.is_weekend is True and r.anomaly_score is None and r.line_no == 1
+
+
+def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
+    from spendlens.sources.statement_files import read_statement_files
+
+    inbox = new_run_dir(spark, "inbox_test")
+    cols = ("transaction_id", "transaction_date", "amount", "merchant", "description")
+    rows = [[f"T{i}", "2025-01-02", f"{i}.00", "SHOP", "x" * 40] for i in range(1, 3001)]
+    _write(f"{inbox}/user_id=u1/big.csv", cols, rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_statement_files(spark, inbox, cols, multi_line=False)
+        got = {r.transaction_id: r.row_seq for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {f"T{i}": i for i in range(1, 3001)}
