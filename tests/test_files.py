@@ -88,11 +88,16 @@ def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
     cols = ("transaction_id", "transaction_date", "amount", "merchant", "description")
     rows = [[f"T{i}", "2025-01-02", f"{i}.00", "SHOP", "x" * 40] for i in range(1, 3001)]
     _write(f"{inbox}/user_id=u1/big.csv", cols, rows)
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    key = "spark.sql.files.maxPartitionBytes"
+    was_set = key in {row[0] for row in spark.sql("SET").collect()}
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
     try:
         df = read_statement_files(spark, inbox, cols, multi_line=False)
         got = {r.transaction_id: r.row_seq for r in df.collect()}
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        if was_set:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)
     assert got == {f"T{i}": i for i in range(1, 3001)}

@@ -76,7 +76,9 @@ def test_configure_keeps_explicit_settings(spark):
     try:
         configure(spark)
         assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
-        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == RECOMMENDED["spark.sql.files.maxPartitionBytes"]
+        for key, value in RECOMMENDED.items():
+            if key not in chosen and key != "spark.sql.adaptive.advisoryPartitionSizeInBytes":
+                assert spark.conf.get(key) == value, key
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
     finally:
         for key in list(RECOMMENDED):
