@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens.sources.tables import read_table
 from spendlens.sources.workspace import new_run_dir
@@ -53,7 +54,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, fn: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+    df: DataFrame, fn: Callable[[pa.RecordBatch], Iterator[dict]], schema: str | StructType
 ) -> DataFrame:
     """Apply ``fn`` to each Arrow batch; it yields dictionaries of equally long columns."""
 
