@@ -11,8 +11,8 @@ roughly rarest first, and each set is read in that order.
 
 Documents with equal sets form one class and are compared once.  Only groups
 matter here, so documents already known to belong together need no comparison:
-each class first meets the smallest class it shares most with, and after that
-only pairs from different groups are left.
+each class first meets only the one it shares most with, and after that all pairs
+from different groups, of which few are left.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ FRAGMENTS = 8
 AGREE = 3
 #: The most frequent n-grams, which come last in the order, and how often a
 #: task must see one to report it.
-FREQUENT, SEEN = 100_000, 8
+FREQUENT, SEEN = 100_000, 2
 
 
 def shingles(block: ta.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,35 +186,64 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 
 def _linked_classes(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (node, component) for each class linked with another."""
     prefixes = partial(_prefixes, size=size, percent=percent, frequent=_frequent(docs, size))
-    meeting = stage(shared_hashes(docs, prefixes), "ngram-prefixes")
-    meeting = meeting.join(classes.select(F.col("class").alias("owner"), "n"), "owner")
+    shared = stage(shared_hashes(docs, prefixes), "ngram-prefixes")
+    shared = shared.join(shared.groupBy("owner").agg(F.count("*").alias("held")), "owner")
+    shared = shared.join(classes.select(F.col("class").alias("owner"), "n"), "owner")
 
-    def fitting(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+    shared = stage(shared, "ngram-shared")
 
-    lowest = meeting.groupBy("hash").agg(F.min(F.struct("owner", "n")).alias("low"))
-    met = fitting(
-        meeting.join(lowest, "hash").where("owner <> low.owner")
-        .select(F.col("low.owner").alias("a"), F.col("owner").alias("b"), F.col("low.n").alias("n_a"), F.col("n").alias("n_b"))
+    pairs = stage(_pairs_with_hub(shared, percent), "ngram-pairs")
+    links = stage(_overlaps(pairs, docs, classes, size, percent), "ngram-links")
+    placed = stage(_in_several_groups(shared, components(links)), "ngram-mixed")
+    rest = stage(_pairs_between_groups(placed, percent), "ngram-pairs")
+    return components(links.union(_overlaps(rest, docs, classes, size, percent)))
+
+
+def _fitting(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets whose sizes allow them to be similar enough."""
+    return pairs.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+
+
+def _pairs_with_hub(shared: DataFrame, percent: int) -> DataFrame:
+    """Pair each class with one other that it shares most with.
+
+    Per n-gram only one class is offered: the one that shares most of its own
+    first n-grams with anyone, which is the least altered copy of a text.
+    """
+    hub = shared.groupBy("hash").agg(F.min(F.struct(-F.col("held"), "owner", "n")).alias("hub"))
+    met = shared.join(hub, "hash").where("owner <> hub.owner").select(
+        F.col("hub.owner").alias("a"), F.col("owner").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")
     )
-    met = met.groupBy("a", "b", "n_a", "n_b").count()
+    met = _fitting(met, percent).groupBy("a", "b", "n_a", "n_b").count()
     best = met.groupBy("b", "n_b").agg(F.max(F.struct("count", "a", "n_a")).alias("best"))
-    best = stage(best.select("best.a", "b", "best.n_a", "n_b"), "ngram-pairs")
-    links = stage(_overlaps(best, docs, classes, size, percent), "ngram-links")
-    groups = components(links)
+    return best.select("best.a", "b", "best.n_a", "n_b")
 
-    placed = meeting.join(groups, meeting["owner"] == groups["node"], "left").select(
-        "hash", "owner", "n", F.coalesce("component", "owner").alias("component")
+
+def _in_several_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of n-grams that classes of different groups hold, with each class's group."""
+    placed = shared.join(groups, shared["owner"] == groups["node"], "left").select(
+        "hash", "owner", "held", "n", F.coalesce("component", "owner").alias("component")
     )
     mixed = placed.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = stage(placed.join(mixed.select("hash"), "hash"), "ngram-mixed")
-    one = placed.select("hash", F.col("owner").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    two = placed.select("hash", F.col("owner").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    rest = fitting(one.join(two, "hash").where("c_a < c_b")).groupBy("a", "b", "n_a", "n_b").count()
-    needed = F.expr(f"least({AGREE}, ceil({percent} * greatest(n_a, n_b) / 100))")
-    rest = stage(rest.where(F.col("count") >= needed).drop("count"), "ngram-pairs")
-    return components(links.union(_overlaps(rest, docs, classes, size, percent)))
+    return placed.join(mixed.select("hash"), "hash")
+
+
+def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Every pair of classes from different groups that can still be similar enough.
+
+    Similar sets share at least ``o`` n-grams.  At most as many of these can lie
+    behind either prefix as the prefix leaves out, so the rest are first n-grams
+    of both.  A class that shares fewer with anyone is not even compared.
+    """
+    one = placed.select("hash", *[F.col(c).alias(f"{c}_a") for c in ("owner", "n", "held", "component")])
+    two = placed.select("hash", *[F.col(c).alias(f"{c}_b") for c in ("owner", "n", "held", "component")])
+    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
+    needed = f"least({overlap}, {overlap} - ceil({percent} * greatest(n_a, n_b) / 100) + {AGREE})"
+    met = one.join(two, "hash").where(f"component_a < component_b and least(held_a, held_b) >= {needed}")
+    pairs = _fitting(met, percent).groupBy(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"), "n_a", "n_b").count()
+    return pairs.where(F.expr(f"count >= {needed}")).drop("count")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
