@@ -48,8 +48,7 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 def _lowered(texts: list[str]) -> tuple[np.ndarray, ta.Spans]:
     """Word hashes of all texts, ignoring the case of A-Z."""
-    column = pa.array(texts, pa.large_string())
-    block = next(ta.blocks(column, limit=1 << 62))
+    block = next(ta.blocks(pa.array(texts or [""], pa.large_string()), limit=1 << 62))
     data = ta.LOWER[block.data]
     found = ta.words(ta.Block(0, data, block.offsets))
     return ta.hashes(data, found), found
@@ -84,7 +83,7 @@ def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
     words = np.unique(hashed)
     length = np.array([len(p) for p in pieces])
     held = [np.unique(np.searchsorted(words, p), return_counts=True) for p in pieces]
-    seen = np.bincount(np.concatenate([w for w, _ in held]), minlength=len(words)) if held else np.zeros(0)
+    seen = np.bincount(np.concatenate([w for w, _ in held] or [np.zeros(0, np.int64)]), minlength=len(words))
     rare = np.log(1 + (len(pieces) - seen + 0.5) / (seen + 0.5))
     gain = []
     for first in range(0, len(pieces), BLOCK):
@@ -94,8 +93,8 @@ def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
             table[own, column] = score / score.sum()
         gain.append(table)
     most = np.stack([table.max(axis=1) for table in gain], axis=1) if gain else np.zeros((len(words) + 1, 0))
-    halves, parted = _lowered([half for text in texts for half in question_and_answer(text)]) if texts else ([], None)
-    runs = [_runs(halves[a:b]) for a, b in zip(parted.owner[:-1], parted.owner[1:])] if texts else []
+    halves, parted = _lowered([half for text in texts for half in question_and_answer(text)])
+    runs = [_runs(halves[a:b]) for a, b in zip(parted.owner[:-1], parted.owner[1:])]
     return Index(np.array(items, np.int64), words, gain, most, list(zip(runs[::2], runs[1::2])))
 
 

@@ -32,8 +32,8 @@ from spendlens.llm.tables import documents, key_of, map_batches, stage
 
 #: Fragments of the global order; a power of two.
 FRAGMENTS = 8
-#: N-grams on which two prefixes must agree.
-AGREE = 3
+#: N-grams on which two prefixes must agree at least.
+AGREE = 6
 #: The most frequent n-grams, which come last in the order, and how often a
 #: task must see one to report it.
 FREQUENT, SEEN = 100_000, 2
