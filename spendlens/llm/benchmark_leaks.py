@@ -28,6 +28,9 @@ from spendlens.sources.tables import read_table
 PIECE = 64
 #: Index entries per block, and blocks whose bounds are added up together.
 BLOCK, TOGETHER = 16, 16
+#: Words in more than this share of the pieces are common; they add little, but
+#: often repeat within a passage.
+COMMON = 0.02
 #: Benchmark items indexed in one pass over the documents.
 ITEMS = 50_000
 #: Words in a row that must agree to count as repeated.
@@ -61,7 +64,8 @@ class Index:
     items: np.ndarray  # item number of each piece
     words: np.ndarray  # sorted word hashes; the last row of the tables below is for unknown words
     gain: list[np.ndarray]  # per block: words x pieces
-    most: np.ndarray  # words x blocks
+    most: np.ndarray  # words x blocks: the most any piece of a block gains, common words left out
+    common: np.ndarray  # per block: the most any piece gains from all common words together
     runs: list[tuple[np.ndarray, np.ndarray]]  # per item: word runs of question and answer
 
 
@@ -92,10 +96,12 @@ def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
             score = rare[own] * count * (k1 + 1) / (count + k1 * (1 - b + b * length[first + column] / length.mean()))
             table[own, column] = score / score.sum()
         gain.append(table)
-    most = np.stack([table.max(axis=1) for table in gain], axis=1) if gain else np.zeros((len(words) + 1, 0))
+    often = np.append(seen > COMMON * len(pieces), False)
+    most = np.stack([np.where(often, 0, table.max(axis=1)) for table in gain], axis=1) if gain else np.zeros((len(words) + 1, 0))
+    common = np.array([table[often].sum(axis=0).max() for table in gain])
     halves, parted = _lowered([half for text in texts for half in question_and_answer(text)])
     runs = [_runs(halves[a:b]) for a, b in zip(parted.owner[:-1], parted.owner[1:])]
-    return Index(np.array(items, np.int64), words, gain, most, list(zip(runs[::2], runs[1::2])))
+    return Index(np.array(items, np.int64), words, gain, most, common, list(zip(runs[::2], runs[1::2])))
 
 
 def _passages(found: ta.Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +123,8 @@ def search(index: Index, hashed: np.ndarray, found: ta.Spans, threshold: float)
     for first in range(0, index.most.shape[1], TOGETHER):
         bound = np.zeros((len(hashed) + 1, min(TOGETHER, index.most.shape[1] - first)))
         np.cumsum(index.most[known, first : first + TOGETHER], axis=0, out=bound[1:])
-        for passage, block in np.argwhere(bound[end] - bound[start] >= threshold - 1e-6):
+        least = threshold - 1e-6 - index.common[first : first + TOGETHER]
+        for passage, block in np.argwhere(bound[end] - bound[start] >= least):
             own = np.unique(known[start[passage] : end[passage]])
             score = index.gain[first + block][own].sum(axis=0)
             for piece in np.flatnonzero(score >= threshold):
