@@ -140,15 +140,14 @@ def time_of_day_totals(tx: DataFrame) -> DataFrame:
     """Per user, total of all amounts in each six-hour block, in clock order; empty blocks omitted."""
     block = F.floor(F.hour("timestamp") / 6).cast("int")
     per = tx.where(F.col("timestamp").isNotNull()).groupBy("user_id", block.alias("block")).agg(
-        F.sum("amount").alias("total"), F.count(F.lit(1)).alias("count")
+        F.sum("amount").alias("total")
     )
     labels = F.array(*[F.lit(x) for x in TIME_BUCKETS])
     return per.select(
         "user_id",
+        F.element_at(labels, F.col("block") + 1).alias("bucket"),
         (F.col("block") + 1).alias("position"),
-        F.element_at(labels, F.col("block") + 1).alias("time_bucket"),
         F.col("total").cast(MONEY_SUM).alias("total"),
-        "count",
     )
 
 

@@ -110,10 +110,10 @@ def has_id() -> Column:
     return F.coalesce(stripped_id() != "", F.lit(False))
 
 
-def generated_id(user: Column, filename: Column, line_no: Column) -> Column:
-    """'txn_' and 12 hex digits derived from the line's identity, so reruns agree."""
+def generated_id(user: Column, filename: Column, line_no: Column, digits: int = 12) -> Column:
+    """'txn_' and up to 64 hex digits derived from the line's identity, so reruns agree."""
     key = F.concat_ws("\u001f", user, filename, line_no.cast("string"))
-    return F.concat(F.lit("txn_"), F.substring(F.sha2(key, 256), 1, 12))
+    return F.concat(F.lit("txn_"), F.substring(F.sha2(key, 256), 1, digits))
 
 
 def fill_transaction_ids(lines: DataFrame) -> DataFrame:

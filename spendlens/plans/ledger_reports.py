@@ -176,7 +176,8 @@ def sigma_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SIGMA_OUTLIERS_SQL = """
 WITH t AS (
-  SELECT user_id, avg(CAST(amount AS DOUBLE)) + 3 * coalesce(stddev_samp(CAST(amount AS DOUBLE)), 0) AS threshold
+  SELECT user_id, CASE WHEN min(amount) = max(amount) THEN CAST(max(amount) AS DOUBLE)
+    ELSE avg(CAST(amount AS DOUBLE)) + 3 * stddev_samp(CAST(amount AS DOUBLE)) END AS threshold
   FROM ledger_rows GROUP BY user_id),
 a AS (
   SELECT l.user_id, l.transaction_id, l.amount,
@@ -224,9 +225,9 @@ def time_of_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TIME_OF_DAY_TOTALS_SQL = """
-SELECT user_id, CAST(hour("timestamp") // 6 + 1 AS INTEGER) AS position,
-  ['Night (00–06)', 'Morning (06–12)', 'Afternoon (12–18)', 'Evening (18–24)'][hour("timestamp") // 6 + 1] AS time_bucket,
-  CAST(sum(amount) AS DECIMAL(28,2)) AS total, count(*) AS count
+SELECT user_id,
+  ['Night (00–06)', 'Morning (06–12)', 'Afternoon (12–18)', 'Evening (18–24)'][hour("timestamp") // 6 + 1] AS bucket,
+  CAST(hour("timestamp") // 6 + 1 AS INTEGER) AS position, CAST(sum(amount) AS DECIMAL(28,2)) AS total
 FROM ledger_rows WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
 """
 

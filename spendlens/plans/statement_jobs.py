@@ -136,7 +136,12 @@ _AMOUNT_SQL = f"CAST(round(CAST({_strip('amount')} AS DECIMAL(38,16)), 2) AS DEC
 
 
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.validate_rows(lines(spark, tables_dir))
+    """Validate every line and keep the rejected ones, as they arrived, in a table of their own."""
+    raw = lines(spark, tables_dir)
+    judged = statements.validate_rows(raw)
+    rejected = judged.where("reject_reason is not null").select(*statements.LINE_KEY, "reject_reason")
+    write_snapshot(raw.join(rejected, list(statements.LINE_KEY)), new_run_dir(spark, "rejected_lines"))
+    return judged
 
 
 VALIDATE_ROWS_SQL = _LINES_SQL + f"""
@@ -237,7 +242,7 @@ def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every uploading user and write the updated user table as a new snapshot."""
     users = merge.register_users(read_table(spark, tables_dir, BANK_USERS), lines(spark, tables_dir))
-    return write_snapshot(users, new_run_dir(spark, "bank_users"))
+    return write_snapshot(users, new_run_dir(spark, "bank_users")).drop("id")
 
 
 REGISTER_USERS_SQL = """

@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+from spendlens.operators import merge
 from spendlens.plans import statement_jobs as S
 
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
@@ -95,3 +96,12 @@ def test_upsert_matches_rule(spark, sf001, duck001):
     got = {(r.user_id, r.transaction_id): (r.amount, r.merchant, r.category, r.origin, r.created_at)
            for r in S.upsert_transactions(spark, sf001).collect()}
     assert got == want
+
+
+def test_register_users_gives_newcomers_new_ids(spark):
+    users = spark.createDataFrame([(4, "a", None, None)], "id long, user_id string, email string, created_at timestamp_ntz")
+    lines = spark.createDataFrame([("a",), ("b",), ("c",), ("b",)], "user_id string")
+    got = merge.register_users(users, lines).collect()
+    assert {r.user_id: r.id for r in got if not r.is_new} == {"a": 4}
+    new = [r.id for r in got if r.is_new]
+    assert len(new) == len(set(new)) == 2 and min(new) > 4
