@@ -234,16 +234,26 @@ def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
     """Every pair of classes from different groups that can still be similar enough.
 
     Similar sets share at least ``o`` n-grams.  At most as many of these can lie
-    behind either prefix as the prefix leaves out, so the rest are first n-grams
-    of both.  A class that shares fewer with anyone is not even compared.
+    behind either prefix as the prefix leaves out, so the rest, ``needed``, are
+    first n-grams of both.  With both lists in one order, the first n-gram they
+    share has ``needed`` - 1 others behind it in each list, so pairs only have to
+    meet on the n-grams before that.  Then whole lists are compared.
     """
-    one = placed.select("hash", *[F.col(c).alias(f"{c}_a") for c in ("owner", "n", "held", "component")])
-    two = placed.select("hash", *[F.col(c).alias(f"{c}_b") for c in ("owner", "n", "held", "component")])
+    lists = placed.groupBy("owner", "n", "component").agg(F.sort_array(F.collect_set("hash")).alias("grams"))
+    lists = stage(lists, "ngram-lists")
+    grams = lists.select("owner", "n", "component", F.size("grams").alias("held"), F.posexplode("grams").alias("before", "hash"))
+    one = grams.select("hash", *[F.col(c).alias(f"{c}_a") for c in ("owner", "n", "held", "before", "component")])
+    two = grams.select("hash", *[F.col(c).alias(f"{c}_b") for c in ("owner", "n", "held", "before", "component")])
     overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
     needed = f"least({overlap}, {overlap} - ceil({percent} * greatest(n_a, n_b) / 100) + {AGREE})"
-    met = one.join(two, "hash").where(f"component_a < component_b and least(held_a, held_b) >= {needed}")
-    pairs = _fitting(met, percent).groupBy(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"), "n_a", "n_b").count()
-    return pairs.where(F.expr(f"count >= {needed}")).drop("count")
+    met = one.join(two, "hash").where(
+        f"component_a < component_b and least(held_a - before_a, held_b - before_b) >= {needed}"
+        f" and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    )
+    pairs = met.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"), "n_a", "n_b").distinct()
+    pairs = pairs.join(lists.select(F.col("owner").alias("a"), F.col("grams").alias("grams_a")), "a")
+    pairs = pairs.join(lists.select(F.col("owner").alias("b"), F.col("grams").alias("grams_b")), "b")
+    return pairs.where(F.expr(f"size(array_intersect(grams_a, grams_b)) >= {needed}")).select("a", "b", "n_a", "n_b")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
