@@ -226,8 +226,9 @@ def _in_several_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     placed = shared.join(groups, shared["owner"] == groups["node"], "left").select(
         "hash", "owner", "held", "n", F.coalesce("component", "owner").alias("component")
     )
-    mixed = placed.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return placed.join(mixed.select("hash"), "hash")
+    mixed = placed.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("often"))
+    mixed = mixed.where("x < y")
+    return placed.join(mixed.select("hash", "often"), "hash")
 
 
 def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
@@ -239,7 +240,8 @@ def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
     share has ``needed`` - 1 others behind it in each list, so pairs only have to
     meet on the n-grams before that.  Then whole lists are compared.
     """
-    lists = placed.groupBy("owner", "n", "component").agg(F.sort_array(F.collect_set("hash")).alias("grams"))
+    lists = placed.groupBy("owner", "n", "component").agg(F.sort_array(F.collect_set(F.struct("often", "hash"))).alias("grams"))
+    lists = lists.withColumn("grams", F.col("grams.hash"))  # rarest first
     lists = stage(lists, "ngram-lists")
     grams = lists.select("owner", "n", "component", F.size("grams").alias("held"), F.posexplode("grams").alias("before", "hash"))
     one = grams.select("hash", *[F.col(c).alias(f"{c}_a") for c in ("owner", "n", "held", "before", "component")])
