@@ -7,11 +7,15 @@ grouped aggregate, so a large file is checked by many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.parse import DECIMAL_NUMBER, MONEY, parse_ntz
+from spendlens.functions.parse import DECIMAL_NUMBER, MONEY, ntz_literal, parse_ntz
 from spendlens.functions.text import strip_ws
+from spendlens.operators.ingest import LEDGER_COLUMNS
+from spendlens.operators.statements import DEFAULT_AS_OF, upload_id
 
 # The 17 columns of a cleaned file, in order.
 CLEAN_COLUMNS = (
@@ -49,14 +53,13 @@ def row_parses(date_col: str = "transaction_date", ts_col: str = "timestamp"):
 
 
 def strict_load(rows: DataFrame, user_id: str) -> tuple[DataFrame, DataFrame]:
-    """``(loaded, failed_files)``: typed rows of files whose every row parses, for
-    ``user_id``; and per failed file the number of bad rows."""
+    """``(loaded, files)``: typed rows of files whose every row parses, for
+    ``user_id``; and per file its number of rows and of bad rows."""
     judged = rows.withColumn("_ok", row_parses())
-    files = judged.groupBy("filename").agg(F.bool_and("_ok").alias("_file_ok"),
-                                           F.count_if(~F.col("_ok")).alias("bad_rows"))
+    files = judged.groupBy("filename").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("_ok")).alias("bad_rows"))
     j = judged.join(files, "filename")
     flag = {c: (F.lower(strip_ws(F.col(c))) == "true").alias(c) for c in CLEAN_BOOLEANS}
-    loaded = j.where("_file_ok").select(
+    loaded = j.where("bad_rows = 0").select(
         F.lit(user_id).alias("user_id"), "filename", "line_no", "transaction_id",
         parse_ntz(F.col("transaction_date"), "yyyy-MM-dd").alias("transaction_date"),
         parse_ntz(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
@@ -69,5 +72,39 @@ def strict_load(rows: DataFrame, user_id: str) -> tuple[DataFrame, DataFrame]:
         flag["is_weekend"], flag["is_night"], flag["is_amount_anomaly"], flag["is_frequency_anomaly"],
         flag["is_merchant_anomaly"], F.lit(None).cast("double").alias("anomaly_score"),
     )
-    failed = files.where(~F.col("_file_ok")).select("filename", "bad_rows")
-    return loaded, failed
+    return loaded, files
+
+
+def new_ledger_rows(loaded: DataFrame, ledger: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``loaded`` in the ledger's columns, without rows that the ledger holds already.
+
+    Cleaned files number their transactions from the start each time, so file and
+    line are added to the id.  Storage ids follow the ledger's, in file order.
+    """
+    upload = upload_id(F.col("user_id"), F.col("filename"))
+    rows = loaded.withColumn("upload_id", upload).withColumn(
+        "transaction_id", F.concat_ws("_", "transaction_id", "upload_id", "line_no"))
+    rows = rows.join(ledger.select("transaction_id"), "transaction_id", "left_anti").orderBy("filename", "line_no")
+    last = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    added = {
+        "id": F.lit(last + 1) + F.monotonically_increasing_id(),
+        "predicted_category": F.lit(None).cast("string"),
+        "prediction_confidence": F.lit(None).cast("double"),
+        "processed_at": F.lit(None).cast("timestamp_ntz"),
+        "created_at": ntz_literal(as_of),
+    }
+    return rows.withColumns(added).select(*LEDGER_COLUMNS)
+
+
+def upload_records(files: DataFrame, user_id: str, uploads: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One upload-log row per file: completed, or failed with its number of bad rows."""
+    last = uploads.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    ok = F.col("bad_rows") == 0
+    return files.select(
+        (F.lit(last + 1) + F.monotonically_increasing_id()).alias("id"),
+        upload_id(F.lit(user_id), F.col("filename")).alias("upload_id"), F.lit(user_id).alias("user_id"), "filename",
+        ntz_literal(as_of).alias("upload_date"), F.col("n_rows").cast("int").alias("num_transactions"),
+        F.when(ok, "completed").otherwise("failed").alias("status"),
+        F.when(~ok, F.concat("bad_rows", F.lit(" rows have values that cannot be read"))).alias("error_message"),
+        ok.alias("categorization_completed"), F.lit(False).alias("anomaly_detection_completed"),
+    )

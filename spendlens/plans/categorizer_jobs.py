@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from spendlens.functions.text import normalize_description, strip_ws
 from spendlens.operators import categorizer as cz
 from spendlens.operators import statements, text_features as tf
-from spendlens.operators.clean_load import strict_load
+from spendlens.operators.clean_load import new_ledger_rows, strict_load, upload_records
+from spendlens.operators.merge import register_users
+from spendlens.sources.ledger_store import write_ledger
 from spendlens.sources.snapshots import write_snapshot
-from spendlens.sources.tables import CLEAN_ROWS, LEDGER_ROWS, STATEMENT_ROWS, read_table
+from spendlens.sources.statement_files import read_clean_files
+from spendlens.sources.tables import (
+    BANK_USERS, CLEAN_ROWS, LEDGER_ROWS, STATEMENT_ROWS, UPLOAD_LOG, read_table,
+)
 from spendlens.sources.workspace import new_run_dir
 
 CLEAN_KEY = ["filename", "line_no"]
@@ -90,7 +95,7 @@ def _train_and_evaluate(spark: SparkSession, tables_dir: str, kind: str) -> Data
     test = split.where(F.col("is_test"))
     model = cz.fit_categorizer(train, CLEAN_KEY, kind=kind)
     cz.save_categorizer(model, new_run_dir(spark, f"categorizer_{kind}"))
-    pred = cz.predict_categories(model, test, CLEAN_KEY)
+    pred = cz.predict_categories(model, test)
     metrics = cz.classifier_metrics(pred, kind, with_log_loss=True)
     counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
     out = metrics.withColumn("_k", F.lit(1)).join(counts.withColumn("_k", F.lit(1)), "_k")
@@ -112,7 +117,7 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on all cleaned rows and score every ledger description."""
     model = cz.fit_categorizer(clean_rows(spark, tables_dir), CLEAN_KEY, kind="logistic")
     ledger = read_table(spark, tables_dir, LEDGER_ROWS).select("id", "clean_description")
-    pred = cz.predict_categories(model, ledger, ["id"])
+    pred = cz.predict_categories(model, ledger)
     return pred.select("id", "predicted_category", "confidence", "probabilities")
 
 
@@ -128,7 +133,7 @@ def categorize_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     to_score = tagged.where("needs_model").withColumn(
         "clean_description", normalize_description(F.col("description")))
     key = list(statements.LINE_KEY)
-    scored = cz.predict_categories(model, to_score.select(*key, "clean_description", "category"), key)
+    scored = cz.predict_categories(model, to_score.select(*key, "clean_description", "category"))
     predicted = scored.select(
         *key,
         F.coalesce(F.when(given != "", given), F.col("predicted_category")).alias("category"),
@@ -157,8 +162,8 @@ def save_categorizer(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         raise AssertionError("loading a missing categorizer did not fail")
     again = cz.load_categorizer(spark, path)
-    before = cz.predict_categories(model, rows, CLEAN_KEY).select(*CLEAN_KEY, F.col("predicted_category").alias("before"))
-    after = cz.predict_categories(again, rows, CLEAN_KEY).select(*CLEAN_KEY, F.col("predicted_category").alias("after"))
+    before = cz.predict_categories(model, rows).select(*CLEAN_KEY, F.col("predicted_category").alias("before"))
+    after = cz.predict_categories(again, rows).select(*CLEAN_KEY, F.col("predicted_category").alias("after"))
     j = before.join(after, CLEAN_KEY)
     return j.select(*CLEAN_KEY, "before", "after", (F.col("before") == F.col("after")).alias("same"))
 
@@ -226,24 +231,30 @@ SELECT 'stored' AS model, CAST(sum(support) AS BIGINT) AS n, sum(tp) / sum(suppo
 
 
 def load_clean_statements(spark: SparkSession, tables_dir: str, user_id: str = "demo_user") -> DataFrame:
-    """Strictly load cleaned files for ``user_id``: a file loads only when every value of
-    every row parses; rows of loaded files are written to a new ledger snapshot, the
-    failed files to a report next to it."""
-    loaded, failed = strict_load(clean_rows(spark, tables_dir), user_id)
-    run = new_run_dir(spark, "clean_load")
-    write_snapshot(failed, f"{run}/failed_files")
-    return write_snapshot(loaded, f"{run}/{LEDGER_ROWS}")
-
-
-def load_clean_csv(spark: SparkSession, path: str, user_id: str) -> DataFrame:
-    """The same strict load from cleaned CSV files under ``path`` (as written by the
-    offline cleaner)."""
-    from spendlens.sources.statement_files import read_clean_files
-
-    loaded, failed = strict_load(read_clean_files(spark, path), user_id)
-    run = new_run_dir(spark, "clean_load")
-    write_snapshot(failed, f"{run}/failed_files")
-    return write_snapshot(loaded, f"{run}/{LEDGER_ROWS}")
+    """Strictly load the cleaned rows into the ledger for ``user_id`` (see :func:`load_clean_files`)."""
+    return load_clean_files(spark, clean_rows(spark, tables_dir), user_id, tables_dir, new_run_dir(spark, "clean_load"))
+
+
+def load_clean_csv(spark: SparkSession, path: str, user_id: str, tables_dir: str) -> DataFrame:
+    """The same from cleaned CSV files under ``path``, such as one user's folder of cleaned files."""
+    return load_clean_files(spark, read_clean_files(spark, path), user_id, tables_dir, new_run_dir(spark, "clean_load"))
+
+
+def load_clean_files(spark: SparkSession, rows: DataFrame, user_id: str, tables_dir: str, out_dir: str) -> DataFrame:
+    """Load every file whose values all parse and return its rows.
+
+    Written under ``out_dir``: the rows to add to the ledger, in the ledger's own
+    columns and layout; one upload record per file, failed ones with the reason;
+    and the user table with the user registered.  Loading a file again adds nothing.
+    """
+    loaded, files = strict_load(rows, user_id)
+    loaded = write_snapshot(loaded, f"{out_dir}/loaded_rows")
+    ledger = read_table(spark, tables_dir, LEDGER_ROWS)
+    write_ledger(new_ledger_rows(loaded, ledger), f"{out_dir}/{LEDGER_ROWS}")
+    write_snapshot(upload_records(files, user_id, read_table(spark, tables_dir, UPLOAD_LOG)), f"{out_dir}/{UPLOAD_LOG}")
+    users = register_users(read_table(spark, tables_dir, BANK_USERS), loaded.select("user_id"))
+    write_snapshot(users.drop("is_new"), f"{out_dir}/{BANK_USERS}")
+    return loaded
 
 
 LOAD_CLEAN_STATEMENTS_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import merge, statements
@@ -14,15 +13,14 @@ from spendlens.sources.tables import (
 from spendlens.sources.workspace import new_run_dir
 
 
-def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statement lines with re-delivered copies removed.
+def lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Statement lines with re-delivered copies removed: key and ``columns``, or all columns.
 
-    Most jobs read the lines in several branches (dedup, owners, audit), so
-    they are persisted (memory, spilling to disk) and computed once; the same
-    plan requested again reuses the cached data.
+    Copies agree in every column, so columns that a job does not use are left out
+    before the shuffle that removes copies, and are never read.
     """
-    return statements.statement_lines(read_table(spark, tables_dir, STATEMENT_ROWS)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    raw = read_table(spark, tables_dir, STATEMENT_ROWS)
+    return statements.statement_lines(raw.select(*statements.LINE_KEY, *columns) if columns else raw)
 
 
 # Statement lines with copies removed, shared by the SQL below.
@@ -37,7 +35,7 @@ def _strip(c: str) -> str:
 
 
 def read_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.read_statements(lines(spark, tables_dir))
+    return statements.read_statements(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
 
 
 READ_STATEMENTS_SQL = _LINES_SQL + """
@@ -49,7 +47,7 @@ FROM lines
 
 
 def check_statement_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.check_statement_columns(lines(spark, tables_dir))
+    return statements.check_statement_columns(lines(spark, tables_dir, *statements.REQUIRED_COLUMNS))
 
 
 CHECK_STATEMENT_COLUMNS_SQL = _LINES_SQL + """
@@ -66,7 +64,7 @@ SELECT user_id, filename, missing, len(missing) = 0 AS ok FROM c
 
 
 def fill_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.fill_transaction_ids(lines(spark, tables_dir))
+    return statements.fill_transaction_ids(lines(spark, tables_dir, "transaction_id"))
 
 
 FILL_TRANSACTION_IDS_SQL = _LINES_SQL + f"""
@@ -80,7 +78,7 @@ FROM lines
 
 
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.duplicate_ids(lines(spark, tables_dir))
+    return statements.duplicate_ids(lines(spark, tables_dir, "transaction_id"))
 
 
 DUPLICATE_IDS_SQL = _LINES_SQL + f"""
@@ -92,7 +90,7 @@ WHERE occurrences > 1
 
 
 def dedupe_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.dedupe_first(lines(spark, tables_dir))
+    return statements.dedupe_first(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
 
 
 DEDUPE_FIRST_SQL = _LINES_SQL + f"""
@@ -108,7 +106,7 @@ FROM r WHERE rn = 1
 
 
 def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.coerce_dates(lines(spark, tables_dir))
+    return statements.coerce_dates(lines(spark, tables_dir, "transaction_date", "timestamp"))
 
 
 COERCE_DATES_SQL = _LINES_SQL + f"""
@@ -152,7 +150,7 @@ FROM (SELECT *, {_REASON_SQL} AS reason FROM lines)
 
 
 def conform_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.conform_ledger(lines(spark, tables_dir))
+    return statements.conform_ledger(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
 
 
 def _flag_sql(c: str) -> str:
@@ -174,7 +172,7 @@ FROM (SELECT *, {_REASON_SQL} AS reason FROM lines) WHERE reason IS NULL
 
 
 def resolve_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.resolve_category(lines(spark, tables_dir))
+    return statements.resolve_category(lines(spark, tables_dir, "category"))
 
 
 RESOLVE_CATEGORY_SQL = _LINES_SQL + f"""
@@ -186,11 +184,11 @@ FROM lines
 
 
 def normalize_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.normalize_descriptions(lines(spark, tables_dir))
+    return statements.normalize_descriptions(lines(spark, tables_dir, "description"))
 
 
 def normalize_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statements.normalize_merchants(lines(spark, tables_dir))
+    return statements.normalize_merchants(lines(spark, tables_dir, "merchant"))
 
 
 NORMALIZE_MERCHANTS_SQL = _LINES_SQL + """
@@ -202,7 +200,8 @@ FROM lines
 
 def upload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit every uploaded file and record the audit rows as a new table snapshot."""
-    audit = merge.upload_audit(lines(spark, tables_dir), read_table(spark, tables_dir, LEDGER_ROWS))
+    uploaded = lines(spark, tables_dir, "transaction_id", "amount", "merchant")
+    audit = merge.upload_audit(uploaded, read_table(spark, tables_dir, LEDGER_ROWS))
     return write_snapshot(audit, new_run_dir(spark, "upload_audit"))
 
 
@@ -230,18 +229,21 @@ FROM a LEFT JOIN e USING (user_id, filename)
 
 
 def resolve_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.resolve_id_collisions(lines(spark, tables_dir), read_table(spark, tables_dir, LEDGER_ROWS))
+    uploaded = lines(spark, tables_dir, "arrived_at", "transaction_id", "amount", "merchant")
+    return merge.resolve_id_collisions(uploaded, read_table(spark, tables_dir, LEDGER_ROWS))
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the uploads into the ledger and write the result as a new snapshot."""
-    merged = merge.upsert_transactions(lines(spark, tables_dir), read_table(spark, tables_dir, LEDGER_ROWS))
+    uploaded = lines(spark, tables_dir, "arrived_at", "transaction_id", "amount", "merchant", "category")
+    merged = merge.upsert_transactions(uploaded, read_table(spark, tables_dir, LEDGER_ROWS))
     return write_snapshot(merged, new_run_dir(spark, "ledger"))
 
 
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every uploading user and write the updated user table as a new snapshot."""
-    users = merge.register_users(read_table(spark, tables_dir, BANK_USERS), lines(spark, tables_dir))
+    uploaded = read_table(spark, tables_dir, STATEMENT_ROWS)
+    users = merge.register_users(read_table(spark, tables_dir, BANK_USERS), uploaded)
     return write_snapshot(users, new_run_dir(spark, "bank_users")).drop("id")
 
 
@@ -328,8 +330,9 @@ FROM upload_log
 
 
 def clean_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean every statement line and write the cleaned lines as headered CSV files."""
+    """Clean every statement line and write one cleaned, headered CSV file per uploaded file."""
     from spendlens.sources.statement_files import write_clean_csv
 
-    cleaned = statements.clean_statements(lines(spark, tables_dir))
-    return write_clean_csv(cleaned, new_run_dir(spark, "clean_csv"))
+    cleaned = statements.clean_statements(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
+    write_clean_csv(cleaned, new_run_dir(spark, "clean_csv"))
+    return cleaned

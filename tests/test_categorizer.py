@@ -40,6 +40,16 @@ def test_tfidf_golden_case(spark):
     assert w == pytest.approx({"aa": 0.807868, "bb": 0.589363}, abs=1e-6)
 
 
+def test_vectors_hold_the_same_weights_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, "aa bb"), (2, "aa aa bb cc"), (3, None), (4, "zz")], "k int, t string")
+    vocab = tf.fit_vocabulary(docs, ["k"], "t", min_df=1, max_df=1.0).where("term <> 'zz'")
+    vectors = tf.with_vectors(docs, vocab, "t")
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+    got = {(r.k, int(i)): v for r in vectors.collect() for i, v in zip(r.features.indices, r.features.values)}
+    want = {(r.k, r["index"]): r.weight for r in tf.tfidf_weights(docs, vocab, ["k"], "t").collect()}
+    assert got == pytest.approx(want)
+
+
 def test_terms_edge_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "a"), (4, "Ab cd"), (5, "x café_1 é")], "k int, t string")
     got = {r.k: r.terms for r in tf.text_ngrams(df, ["k"], "t").collect()}

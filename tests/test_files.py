@@ -64,7 +64,7 @@ def test_statement_files_missing_required_column_fails(spark):
         read_statement_files(spark, inbox, ("transaction_id", "amount"))
 
 
-def test_load_clean_csv_is_all_or_nothing_per_file(spark):
+def test_load_clean_csv_is_all_or_nothing_per_file(spark, sf0001):
     from spendlens.operators.clean_load import CLEAN_COLUMNS
 
     folder = new_run_dir(spark, "clean_files_test")
@@ -74,13 +74,43 @@ def test_load_clean_csv_is_all_or_nothing_per_file(spark):
     bad[1] = "2025-02-30"
     _write(f"{folder}/good.csv", CLEAN_COLUMNS, [good, good[:0] + ["G2"] + good[1:]])
     _write(f"{folder}/bad.csv", CLEAN_COLUMNS, [good, bad])
-    out = C.load_clean_csv(spark, folder, "demo_user").collect()
+    out = C.load_clean_csv(spark, folder, "demo_user", sf0001).collect()
     assert {r.filename for r in out} == {"good.csv"} and len(out) == 2
     r = [x for x in out if x.transaction_id == "G1"][0]
     assert str(r.amount) == "12.35" and r.currency == "EUR" and r.clean_description == "shop"
     assert r.is_weekend is True and r.anomaly_score is None and r.line_no == 1
 
 
+def test_cleaned_files_load_into_the_ledger(spark, sf0001):
+    from spendlens.operators.clean_load import CLEAN_COLUMNS
+    from spendlens.operators.ingest import LEDGER_COLUMNS
+    from spendlens.operators.statements import STATEMENT_COLUMNS, clean_statements
+    from spendlens.sources.statement_files import read_clean_files, write_clean_csv
+
+    name = "Export 2025+01 (50%).csv"
+    value = dict(transaction_date="2025-01-05", timestamp="2025-01-05 10:00:00", description='say "hi"', merchant="Shop",
+                 amount="2.50", is_credit="False", category="Food", is_amount_anomaly="False",
+                 is_frequency_anomaly="False", is_merchant_anomaly="False")
+    lines = [("u1", name, k, *[f"T{k}" if c == "transaction_id" else value.get(c) for c in STATEMENT_COLUMNS])
+             for k in range(40, 0, -1)]
+    schema = "user_id string, filename string, line_no long, " + ", ".join(f"{c} string" for c in STATEMENT_COLUMNS)
+    folder = new_run_dir(spark, "clean_files_test")
+    write_clean_csv(clean_statements(spark.createDataFrame(lines, schema)), folder)
+    assert spark.read.text(folder).first().value == ",".join(CLEAN_COLUMNS)
+    rows = read_clean_files(spark, f"{folder}/user_id=u1")
+    assert {(r.filename, r.line_no, r.transaction_id) for r in rows.collect()} == {(name, k, f"T{k}") for k in range(1, 41)}
+
+    out = new_run_dir(spark, "clean_load_test")
+    assert C.load_clean_files(spark, rows, "u1", sf0001, out).count() == 40
+    added = spark.read.parquet(f"{out}/ledger_rows")
+    assert set(added.columns) - {"user_bucket"} == set(LEDGER_COLUMNS)
+    stored = spark.read.parquet(f"{sf0001}/ledger_rows.parquet").agg({"id": "max"}).first()[0]
+    assert added.where(F.col("id") > stored).select("id", "transaction_id").distinct().count() == 40
+    upload = spark.read.parquet(f"{out}/upload_log").first()
+    assert (upload.filename, upload.num_transactions, upload.status) == (name, 40, "completed")
+    assert spark.read.parquet(f"{out}/bank_users").where("user_id = 'u1' and id is not null").count() == 1
+
+
 def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
     from spendlens.sources.statement_files import read_statement_files
 

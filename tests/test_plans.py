@@ -41,6 +41,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "clean_description" not in columns and "payment_method" not in columns and "amount" in columns
 
 
+def test_only_needed_statement_columns_are_read(spark, sf001):
+    scan = [line for line in _plan(S.duplicate_ids(spark, sf001)).splitlines() if "FileScan parquet" in line][0]
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
+    assert {c.split("#")[0] for c in columns.split(",")} == {"user_id", "filename", "line_no", "transaction_id"}
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(L.recent_transactions(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
