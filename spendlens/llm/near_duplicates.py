@@ -110,10 +110,14 @@ def _prefixes(batch: pa.RecordBatch, size: int, percent: int, frequent: np.ndarr
 
 
 def _overlaps(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of classes that are similar enough, by exact count."""
+    """Those pairs (a, b) of classes that are similar enough, by exact count.
+
+    The text of each ``b`` is looked up together with the ``a`` it is compared
+    with, so its n-grams go straight to where those of ``a`` are.
+    """
 
     def fragments(batch: pa.RecordBatch) -> Iterator[dict]:
-        wanted = batch["class"].to_numpy()
+        wanted, other = batch["class"].to_numpy(), batch["other"].to_numpy()
         for block in ta.blocks(batch["text"]):
             keys, texts = shingles(block, size)
             _, whole = set_hashes(keys, texts, len(block))
@@ -125,21 +129,28 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
             cut = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, int)
             yield {
                 "class": wanted[block.first + group[cut] // FRAGMENTS],
+                "other": other[block.first + group[cut] // FRAGMENTS],
                 "fragment": (group[cut] % FRAGMENTS).astype(np.int32),
                 "grams": pa.ListArray.from_arrays(
                     pa.array(np.append(cut, len(group)).astype(np.int32)), pa.array(keys.view(np.int64))
                 ),
             }
 
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    texts = docs.join(classes.join(needed, "class").select("class", F.col("first").alias("key")), "key")
-    sets = map_batches(texts.select("class", "text"), fragments, "class long, fragment int, grams array<long>")
-    sets = stage(sets.dropDuplicates(["class", "fragment"]), "ngram-fragments")
-    one = sets.select(F.col("class").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    two = sets.select(F.col("class").alias("a"), "fragment", F.col("grams").alias("grams_a"))
-    parts = pairs.join(one, "b").join(two, ["a", "fragment"])
-    shared = F.sum(F.size(F.array_intersect("grams_a", "grams_b"))).alias("shared")
-    counted = parts.groupBy("a", "b", "n_a", "n_b").agg(shared)
+    def grams(needed: DataFrame) -> DataFrame:
+        """Fragments of each needed class, tagged with the class they are compared with."""
+        placed = classes.join(needed, "class").select("class", "other", F.col("first").alias("key"))
+        texts = docs.join(placed, "key").distinct().select("class", "other", "text")  # a document may be there twice
+        return map_batches(texts, fragments, "class long, other long, fragment int, grams array<long>")
+
+    one = grams(pairs.select(F.col("b").alias("class"), F.col("a").alias("other"))).select(
+        F.col("other").alias("a"), F.col("class").alias("b"), "fragment", F.col("grams").alias("grams_b"))
+    two = grams(pairs.select(F.col("a").alias("class"), F.col("a").alias("other")).distinct()).select(
+        F.col("class").alias("a"), "fragment", F.col("grams").alias("grams_a")).dropDuplicates(["a", "fragment"])
+    parts = one.join(two, ["a", "fragment"]).select(
+        "a", "b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared")
+    )
+    parts = parts.groupBy("a", "b", "fragment").agg(F.max("shared").alias("shared"))  # other texts may have the same set
+    counted = parts.groupBy("a", "b").agg(F.sum("shared").alias("shared")).join(pairs, ["a", "b"])
     return counted.where(F.expr(f"100 * shared >= {percent} * (n_a + n_b - shared)")).select("a", "b")
 
 
