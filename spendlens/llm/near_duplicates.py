@@ -218,7 +218,27 @@ def _pairs_with_hub(shared: DataFrame, percent: int) -> DataFrame:
     )
     met = _fitting(met, percent).groupBy("a", "b", "n_a", "n_b").count()
     best = met.groupBy("b", "n_b").agg(F.max(F.struct("count", "a", "n_a")).alias("best"))
-    return best.select("best.a", "b", "best.n_a", "n_b")
+    lists = shared.groupBy("owner").agg(F.collect_set("hash").alias("grams"))
+    return _agreeing(best.select("best.a", "b", "best.n_a", "n_b"), stage(lists, "ngram-lists"), percent)
+
+
+def _needed(percent: int) -> str:
+    """How many first n-grams two similar sets have in common at least, as SQL.
+
+    Similar sets share at least ``overlap`` n-grams.  At most as many of these can
+    lie behind either prefix as the prefix leaves out; the rest are first n-grams
+    of both.
+    """
+    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
+    return f"least({overlap}, {overlap} - ceil({percent} * greatest(n_a, n_b) / 100) + {AGREE})"
+
+
+def _agreeing(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Those pairs whose first n-grams, ``grams`` in ``lists``, agree as similar sets must."""
+    pairs = pairs.join(lists.select(F.col("owner").alias("b"), F.col("grams").alias("grams_b")), "b")
+    pairs = pairs.join(lists.select(F.col("owner").alias("a"), F.col("grams").alias("grams_a")), "a")
+    agree = F.expr(f"size(array_intersect(grams_a, grams_b)) >= {_needed(percent)}")
+    return pairs.where(agree).select("a", "b", "n_a", "n_b")
 
 
 def _in_several_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -234,11 +254,9 @@ def _in_several_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
 def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
     """Every pair of classes from different groups that can still be similar enough.
 
-    Similar sets share at least ``o`` n-grams.  At most as many of these can lie
-    behind either prefix as the prefix leaves out, so the rest, ``needed``, are
-    first n-grams of both.  With both lists in one order, the first n-gram they
-    share has ``needed`` - 1 others behind it in each list, so pairs only have to
-    meet on the n-grams before that.  Then whole lists are compared.
+    With both lists of first n-grams in one order, the first one that a pair shares
+    has ``_needed`` - 1 others behind it in each list, so pairs only have to meet on
+    the n-grams before that.  Then whole lists are compared.
     """
     lists = placed.groupBy("owner", "n", "component").agg(F.sort_array(F.collect_set(F.struct("often", "hash"))).alias("grams"))
     lists = lists.withColumn("grams", F.col("grams.hash"))  # rarest first
@@ -246,16 +264,12 @@ def _pairs_between_groups(placed: DataFrame, percent: int) -> DataFrame:
     grams = lists.select("owner", "n", "component", F.size("grams").alias("held"), F.posexplode("grams").alias("before", "hash"))
     one = grams.select("hash", *[F.col(c).alias(f"{c}_a") for c in ("owner", "n", "held", "before", "component")])
     two = grams.select("hash", *[F.col(c).alias(f"{c}_b") for c in ("owner", "n", "held", "before", "component")])
-    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
-    needed = f"least({overlap}, {overlap} - ceil({percent} * greatest(n_a, n_b) / 100) + {AGREE})"
     met = one.join(two, "hash").where(
-        f"component_a < component_b and least(held_a - before_a, held_b - before_b) >= {needed}"
+        f"component_a < component_b and least(held_a - before_a, held_b - before_b) >= {_needed(percent)}"
         f" and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     )
     pairs = met.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b"), "n_a", "n_b").distinct()
-    pairs = pairs.join(lists.select(F.col("owner").alias("a"), F.col("grams").alias("grams_a")), "a")
-    pairs = pairs.join(lists.select(F.col("owner").alias("b"), F.col("grams").alias("grams_b")), "b")
-    return pairs.where(F.expr(f"size(array_intersect(grams_a, grams_b)) >= {needed}")).select("a", "b", "n_a", "n_b")
+    return _agreeing(pairs, lists, percent)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
