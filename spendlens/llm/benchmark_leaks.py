@@ -6,16 +6,22 @@ Items are ranked by BM25, scaled so that a passage holding a whole item scores
 most that any item of a block could gain from each word is added up, and only
 blocks that could pass the threshold are scored exactly.  Retrieved items count
 as leaked when the document repeats both their question and their answer.
+
+Words are runs of letters and digits, so an item is found whatever symbols touch it.
+Where an item or one half of it has only symbols, those are looked up as they stand.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +55,50 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return " ".join(words[:keep]), " ".join(words[keep:])
 
 
-def _lowered(texts: list[str]) -> tuple[np.ndarray, ta.Spans]:
-    """Word hashes of all texts, ignoring the case of A-Z."""
-    block = next(ta.blocks(pa.array(texts or [""], pa.large_string()), limit=1 << 62))
+@cache
+def _word_characters() -> np.ndarray:
+    """Whether each code point is a letter, a mark or a digit."""
+    return np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)])
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters, marks or digits."""
+    known = _word_characters()
+    inside = np.append(known[:128], np.ones(128, dtype=bool))[data]
+    first = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[first] >= 0xE0) + (data[first] >= 0xF0)
+    code = data[first].astype(np.int64) & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[first[more] + k] & 0x3F
+    for k in range(4):
+        inside[first[~known[code] & (size > k)] + k] = False
+    return inside
+
+
+def _hashed(block: ta.Block) -> tuple[np.ndarray, ta.Spans]:
+    """Word hashes of all texts, ignoring the case of A-Z and all symbols."""
     data = ta.LOWER[block.data]
-    found = ta.words(ta.Block(0, data, block.offsets))
+    found = ta.spans(block, _in_word(data))
     return ta.hashes(data, found), found
 
 
+def _hashed_texts(texts: list[str]) -> tuple[np.ndarray, ta.Spans]:
+    return _hashed(next(ta.blocks(pa.array(texts or [""], pa.large_string()), limit=1 << 62)))
+
+
+@dataclass
+class Half:
+    """The question or the answer of an item."""
+
+    runs: np.ndarray
+    symbols: str  # the text, if it has no words
+
+    def overlap(self, runs: np.ndarray, text: str) -> float:
+        """The share of it that a document with these word runs repeats."""
+        return float(np.isin(self.runs, runs).mean() if len(self.runs) else self.symbols in text)
+
+
 @dataclass
 class Index:
     """Postings of item pieces: what each word adds to each piece's score."""
@@ -66,7 +108,8 @@ class Index:
     gain: list[np.ndarray]  # per block: words x pieces
     most: np.ndarray  # words x blocks: the most any piece of a block gains, common words left out
     common: np.ndarray  # per block: the most any piece gains from all common words together
-    runs: list[tuple[np.ndarray, np.ndarray]]  # per item: word runs of question and answer
+    halves: list[tuple[Half, Half]]  # per item: question and answer
+    symbols: list[tuple[int, str]]  # items without words
 
 
 def _runs(hashed: np.ndarray) -> np.ndarray:
@@ -76,7 +119,7 @@ def _runs(hashed: np.ndarray) -> np.ndarray:
 
 
 def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
-    hashed, found = _lowered(texts)
+    hashed, found = _hashed_texts(texts)
     pieces, items = [], []
     for item, (start, end) in enumerate(zip(found.owner[:-1], found.owner[1:])):
         n = max(1, -(-(end - start) // PIECE))
@@ -99,9 +142,14 @@ def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
     often = np.append(seen > COMMON * len(pieces), False)
     most = np.stack([np.where(often, 0, table.max(axis=1)) for table in gain], axis=1) if gain else np.zeros((len(words) + 1, 0))
     common = np.array([table[often].sum(axis=0).max() for table in gain])
-    halves, parted = _lowered([half for text in texts for half in question_and_answer(text)])
-    runs = [_runs(halves[a:b]) for a, b in zip(parted.owner[:-1], parted.owner[1:])]
-    return Index(np.array(items, np.int64), words, gain, most, common, list(zip(runs[::2], runs[1::2])))
+    parts = [half for text in texts for half in question_and_answer(text)]
+    own, parted = _hashed_texts(parts)
+    halves = [
+        Half(_runs(own[a:b]), "" if a < b else part.strip())
+        for part, a, b in zip(parts, parted.owner[:-1], parted.owner[1:])
+    ]
+    symbols = [(k, text.strip()) for k, text in enumerate(texts) if not found.counts()[k] and text.strip()]
+    return Index(np.array(items, np.int64), words, gain, most, common, list(zip(halves[::2], halves[1::2])), symbols)
 
 
 def _passages(found: ta.Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,12 +202,15 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, threshold: float, overlap
     rows = benchmark.orderBy("item_id", "text").toArrow()
     item_id = rows["item_id"].to_pylist()
     index = build_index(rows["text"].to_pylist())
+    columns = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 
     def look_up(batch: pa.RecordBatch) -> Iterator[dict]:
+        for item, symbols in index.symbols:
+            doc_ids = batch["doc_id"].filter(pc.match_substring(batch["text"], symbols))
+            if len(doc_ids):
+                yield dict(zip(columns, (doc_ids, [item_id[item]] * len(doc_ids), *[[1.0] * len(doc_ids)] * 3)))
         for block in ta.blocks(batch["text"]) if len(index.items) else ():
-            data = ta.LOWER[block.data]
-            found = ta.words(ta.Block(block.first, data, block.offsets))
-            hashed = ta.hashes(data, found)
+            hashed, found = _hashed(block)
             best: dict[tuple[int, int], float] = {}
             for text, piece, score in search(index, hashed, found, threshold):
                 pair = (int(text), int(index.items[piece]))
@@ -169,11 +220,12 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, threshold: float, overlap
                 own = hashed[found.owner[text] : found.owner[text + 1]]
                 whole = ta.Spans(np.arange(len(own)), np.arange(len(own)), np.array([0, len(own)]))
                 runs = np.concatenate([ta.windows(own, whole, size)[0] for size in range(1, RUN + 1)])
-                question, answer = (np.isin(half, runs).mean() if len(half) else 1.0 for half in index.runs[item])
+                doc_id, whole_text = (batch[name][block.first + text].as_py() for name in ("doc_id", "text"))
+                question, answer = (half.overlap(runs, whole_text) for half in index.halves[item])
                 if min(question, answer) >= overlap:
-                    rows.append((batch["doc_id"][block.first + text].as_py(), item_id[item], score, question, answer))
+                    rows.append((doc_id, item_id[item], score, question, answer))
             if rows:
-                yield dict(zip(("doc_id", "item_id", "score", "question_overlap", "answer_overlap"), map(list, zip(*rows))))
+                yield dict(zip(columns, map(list, zip(*rows))))
 
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     return map_batches(docs, look_up, schema)

@@ -35,3 +35,16 @@ def test_finds_exactly_the_planted_items(spark):
     got = find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == planted and len(got) == len(planted)
     assert find_leaks(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).collect() == []
+
+
+def test_symbols_around_and_inside_an_item_do_not_hide_it(spark):
+    # Made-up texts: random words, and symbols set directly against an item.
+    items = ["Which river runs through Lomba? The ndhaat.", "Which sign adds numbers? +", "!? *", "Wer baut Orgeln in Riva? Familie Kröß"]
+    rows = [
+        (1, "x " + items[0] + "&&&", None, None), (2, "(«" + items[0][:-1] + "»…)", None, None),
+        (3, "Which river runs through Lomba? The Orb.", None, None), (4, "a=" + items[1] + "=", None, None),
+        (5, "Which sign adds numbers? -", None, None), (6, "a!? *b", None, None), (7, items[3] + "。然后", None, None),
+    ]
+    benchmark = spark.createDataFrame([(k, t, 1) for k, t in enumerate(items)], ITEMS)
+    got = find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 0), (2, 0), (4, 1), (6, 2), (7, 3)]
