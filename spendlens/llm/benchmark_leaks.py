@@ -2,10 +2,10 @@
 
 The benchmark is the index and every passage of every document is a query.
 Items are ranked by BM25, scaled so that a passage holding a whole item scores
-1.  Most passages hold nothing, so whole blocks of items are ruled out first: the
-most that any item of a block could gain from each word is added up, and only
-blocks that could pass the threshold are scored exactly.  Retrieved items count
-as leaked when the document repeats both their question and their answer.
+1, and count as leaked when the document repeats both their question and their
+answer.  Most documents hold nothing, so this is checked first: a document that
+repeats enough of a question cannot miss all of its rarest word runs, and only
+items with such a run in the document are compared and scored.
 
 Words are runs of letters and digits, so an item is found whatever symbols touch it.
 Where an item or one half of it has only symbols, those are looked up as they stand.
@@ -17,7 +17,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import text_arrays as ta
-from spendlens.llm.tables import BENCHMARK, documents, map_batches
+from spendlens.llm.tables import BENCHMARK, documents, map_batches, stage
 from spendlens.sources.tables import read_table
 
 #: Words in the longest piece of an item that is looked up as one; passages are
 #: twice as long and start every ``PIECE`` words, so each piece lies inside one.
 PIECE = 64
-#: Index entries per block, and blocks whose bounds are added up together.
-BLOCK, TOGETHER = 16, 16
-#: Words in more than this share of the pieces are common; they add little, but
-#: often repeat within a passage.
-COMMON = 0.02
-#: Benchmark items indexed in one pass over the documents.
-ITEMS = 50_000
+#: Benchmark text indexed in one pass over the documents, and what an item counts besides its text.
+PASS_BYTES, ITEM_BYTES = 16 << 20, 100
 #: Words in a row that must agree to count as repeated.
 RUN = 3
 
@@ -87,96 +82,123 @@ def _hashed_texts(texts: list[str]) -> tuple[np.ndarray, ta.Spans]:
     return _hashed(next(ta.blocks(pa.array(texts or [""], pa.large_string()), limit=1 << 62)))
 
 
-@dataclass
-class Half:
-    """The question or the answer of an item."""
-
-    runs: np.ndarray
-    symbols: str  # the text, if it has no words
-
-    def overlap(self, runs: np.ndarray, text: str) -> float:
-        """The share of it that a document with these word runs repeats."""
-        return float(np.isin(self.runs, runs).mean() if len(self.runs) else self.symbols in text)
-
-
 @dataclass
 class Index:
-    """Postings of item pieces: what each word adds to each piece's score."""
-
-    items: np.ndarray  # item number of each piece
-    words: np.ndarray  # sorted word hashes; the last row of the tables below is for unknown words
-    gain: list[np.ndarray]  # per block: words x pieces
-    most: np.ndarray  # words x blocks: the most any piece of a block gains, common words left out
-    common: np.ndarray  # per block: the most any piece gains from all common words together
-    halves: list[tuple[Half, Half]]  # per item: question and answer
-    symbols: list[tuple[int, str]]  # items without words
-
-
-def _runs(hashed: np.ndarray) -> np.ndarray:
-    size = min(RUN, max(len(hashed), 1))
+    """Flat tables whose size grows with the benchmark's text; ``x_at[i]`` to ``x_at[i + 1]`` is the share of number ``i``."""
+
+    words: np.ndarray  # per piece: hashes of its distinct words in order
+    gain: np.ndarray  # what each of them adds to the piece's score
+    words_at: np.ndarray
+    pieces_at: np.ndarray  # per item: its pieces
+    runs: np.ndarray  # per half, the question and then the answer of each item: its distinct word runs
+    runs_at: np.ndarray
+    anchors: np.ndarray  # runs of which a leaked item has at least one in the document, in order
+    anchored: np.ndarray  # the item of each
+    sizes: list[int]  # lengths of the anchors in words
+    symbols: dict[int, str]  # halves without words
+
+    def overlap(self, half: int, runs: np.ndarray, text: str) -> float:
+        """The share of a half that a document with these runs repeats."""
+        own = self.runs[self.runs_at[half] : self.runs_at[half + 1]]
+        return float(ta.is_in(own, runs).mean() if len(own) else self.symbols[half] in text)
+
+    def score(self, item: int, hashed: np.ndarray) -> float:
+        """The best score of any passage of a document for any piece of an item."""
+        best = 0.0
+        for piece in range(self.pieces_at[item], self.pieces_at[item + 1]):
+            own = slice(self.words_at[piece], self.words_at[piece + 1])
+            at = np.flatnonzero(ta.is_in(hashed, self.words[own]))
+            held = np.zeros((len(hashed) // PIECE + 2, own.stop - own.start), dtype=bool)
+            held[at // PIECE, np.searchsorted(self.words[own], hashed[at])] = True
+            best = max(best, float(((held[:-1] | held[1:]) @ self.gain[own]).max()))
+        return best
+
+
+def _ends(parts: list[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *map(len, parts)])
+
+
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def _runs(hashed: np.ndarray, sizes: range) -> np.ndarray:
+    """The distinct runs of so many words in one text."""
     whole = ta.Spans(np.arange(len(hashed)), np.arange(len(hashed)), np.array([0, len(hashed)]))
-    return np.unique(ta.windows(hashed, whole, size)[0])
+    return np.unique(_joined([ta.windows(hashed, whole, size)[0] for size in sizes], np.uint64))
 
 
-def build_index(texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
+def build_index(texts: list[str], overlap: float, k1: float = 1.2, b: float = 0.75) -> Index:
     hashed, found = _hashed_texts(texts)
-    pieces, items = [], []
-    for item, (start, end) in enumerate(zip(found.owner[:-1], found.owner[1:])):
-        n = max(1, -(-(end - start) // PIECE))
-        for part in np.array_split(hashed[start:end], n):
-            if len(part):
-                pieces.append(part)
-                items.append(item)
-    words = np.unique(hashed)
-    length = np.array([len(p) for p in pieces])
-    held = [np.unique(np.searchsorted(words, p), return_counts=True) for p in pieces]
-    seen = np.bincount(np.concatenate([w for w, _ in held] or [np.zeros(0, np.int64)]), minlength=len(words))
+    pieces, many = [], []
+    for start, end in zip(found.owner[:-1], found.owner[1:]):
+        many.append(-(-(end - start) // PIECE))
+        pieces += np.array_split(hashed[start:end], many[-1]) if many[-1] else []
+    held = [np.unique(piece, return_counts=True) for piece in pieces]
+    words, count = _joined([w for w, _ in held], np.uint64), _joined([n for _, n in held], np.int64)
+    words_at = _ends([w for w, _ in held])
+    _, which, seen = np.unique(words, return_inverse=True, return_counts=True)
     rare = np.log(1 + (len(pieces) - seen + 0.5) / (seen + 0.5))
-    gain = []
-    for first in range(0, len(pieces), BLOCK):
-        table = np.zeros((len(words) + 1, min(BLOCK, len(pieces) - first)), np.float32)
-        for column, (own, count) in enumerate(held[first : first + BLOCK]):
-            score = rare[own] * count * (k1 + 1) / (count + k1 * (1 - b + b * length[first + column] / length.mean()))
-            table[own, column] = score / score.sum()
-        gain.append(table)
-    often = np.append(seen > COMMON * len(pieces), False)
-    most = np.stack([np.where(often, 0, table.max(axis=1)) for table in gain], axis=1) if gain else np.zeros((len(words) + 1, 0))
-    common = np.array([table[often].sum(axis=0).max() for table in gain])
+    piece = np.repeat(np.arange(len(pieces)), np.diff(words_at))
+    length = np.array([len(p) for p in pieces])
+    gain = rare[which] * count * (k1 + 1) / (count + k1 * (1 - b + b * length[piece] / length.mean())) if pieces else count
+    gain = (gain / np.bincount(piece, gain)[piece]).astype(np.float32)
+
     parts = [half for text in texts for half in question_and_answer(text)]
-    own, parted = _hashed_texts(parts)
-    halves = [
-        Half(_runs(own[a:b]), "" if a < b else part.strip())
-        for part, a, b in zip(parts, parted.owner[:-1], parted.owner[1:])
-    ]
-    symbols = [(k, text.strip()) for k, text in enumerate(texts) if not found.counts()[k] and text.strip()]
-    return Index(np.array(items, np.int64), words, gain, most, common, list(zip(halves[::2], halves[1::2])), symbols)
-
-
-def _passages(found: ta.Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word and end of each passage."""
-    count = found.counts()
-    many = np.maximum(-(-count // PIECE) - 1, (count > 0).astype(np.int64))
-    text = np.repeat(np.arange(len(count)), many)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
-    start = found.owner[text] + nth * PIECE
-    return text, start, np.minimum(start + 2 * PIECE, found.owner[text + 1])
-
-
-def search(index: Index, hashed: np.ndarray, found: ta.Spans, threshold: float) -> Iterator[tuple[int, int, float]]:
-    """(text, piece, score) for every passage and piece that reaches the threshold."""
-    text, start, end = _passages(found)
-    known = np.searchsorted(index.words, hashed)
-    known[known == len(index.words)] = 0
-    known[index.words[known] != hashed] = len(index.words)
-    for first in range(0, index.most.shape[1], TOGETHER):
-        bound = np.zeros((len(hashed) + 1, min(TOGETHER, index.most.shape[1] - first)))
-        np.cumsum(index.most[known, first : first + TOGETHER], axis=0, out=bound[1:])
-        least = threshold - 1e-6 - index.common[first : first + TOGETHER]
-        for passage, block in np.argwhere(bound[end] - bound[start] >= least):
-            own = np.unique(known[start[passage] : end[passage]])
-            score = index.gain[first + block][own].sum(axis=0)
-            for piece in np.flatnonzero(score >= threshold):
-                yield text[passage], (first + block) * BLOCK + piece, float(score[piece])
+    hashed, found = _hashed_texts(parts)
+    size = np.minimum(found.counts(), RUN)
+    runs = [_runs(hashed[a:b], range(n, n + 1)) for a, b, n in zip(found.owner[:-1], found.owner[1:], size)]
+    runs_at = _ends(runs)
+    flat = _joined(runs, np.uint64)
+    _, which, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    anchors, anchored, sizes = [], [], set()
+    for item in range(len(texts)):
+        choices = []
+        for half in (2 * item, 2 * item + 1):
+            often = seen[which[runs_at[half] : runs_at[half + 1]]]
+            if len(often):
+                missing = int(len(often) * (1 - overlap) + 1e-9)
+                rarest = np.argsort(often, kind="stable")[: missing + 1]
+                choices.append((-size[half], often[rarest].sum(), half, runs[half][rarest]))
+        if choices:
+            longest, _, _, chosen = min(choices, key=lambda c: c[:3])
+            anchors.append(chosen)
+            anchored.append(np.full(len(chosen), item))
+            sizes.add(int(-longest))
+    anchors, anchored = _joined(anchors, np.uint64), _joined(anchored, np.int64)
+    order = np.argsort(anchors, kind="stable")
+    symbols = {k: part.strip() for k, part in enumerate(parts) if not size[k]}
+    return Index(
+        words, gain, words_at, np.cumsum([0, *many]), flat, runs_at, anchors[order], anchored[order], sorted(sizes), symbols
+    )
+
+
+def search(index: Index, hashed: np.ndarray, found: ta.Spans) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text that holds anchors, and the items they belong to."""
+    texts, runs = [], []
+    for size in index.sizes:
+        run, start = ta.windows(hashed, found, size)
+        hit = ta.is_in(run, index.anchors)
+        runs.append(run[hit])
+        texts.append(np.searchsorted(found.owner, start[hit], side="right") - 1)
+    texts, runs = _joined(texts, np.int64), _joined(runs, np.uint64)
+    order = np.argsort(texts, kind="stable")
+    held, first = np.unique(texts[order], return_index=True)
+    for text, own in zip(held, np.split(runs[order], first[1:])):
+        own = np.unique(own)
+        ranges = zip(np.searchsorted(index.anchors, own), np.searchsorted(index.anchors, own, side="right"))
+        yield int(text), np.unique(np.concatenate([index.anchored[a:b] for a, b in ranges]))
+
+
+def _passes(benchmark: DataFrame, bit: int = 0) -> Iterator[DataFrame]:
+    """Parts of the benchmark that count at most ``PASS_BYTES``; only a single larger item exceeds that."""
+    size, items = benchmark.agg(F.sum(F.octet_length("text") + ITEM_BYTES), F.count("*")).first()
+    if items > 1 and size > PASS_BYTES and bit < 64:
+        for value in (0, 1):
+            half = F.expr(f"shiftright(xxhash64(item_id, text), {bit}) & 1 = {value}")
+            yield from _passes(benchmark.where(half), bit + 1)
+    elif items or not bit:
+        yield benchmark
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.7) -> DataFrame:
@@ -184,46 +206,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, ov
 
     ``score`` is the best passage's; an overlap is the share of the question's or
     answer's runs of three words that the document repeats.  Both must reach
-    ``overlap``.  Null and empty texts neither leak nor are leaked.  A benchmark
-    of more than ``ITEMS`` items is searched in several passes over the documents.
+    ``overlap`` and be above 0.  Null and empty texts neither leak nor are leaked.
+    A benchmark of more than ``PASS_BYTES`` is searched in several passes over the
+    documents, one after the other, so that only one index is in memory; words
+    are then weighted by how rare they are within the pass.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     benchmark = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    passes = max(1, -(-benchmark.count() // ITEMS))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = [_search_all(docs, benchmark.where(part == k), threshold, overlap) for k in range(passes)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    passes = list(_passes(benchmark))
+    if len(passes) == 1:
+        return _search_all(docs, benchmark, threshold, overlap)
+    return reduce(DataFrame.union, [stage(_search_all(docs, part, threshold, overlap), "leaks") for part in passes])
 
 
 def _search_all(docs: DataFrame, benchmark: DataFrame, threshold: float, overlap: float) -> DataFrame:
     rows = benchmark.orderBy("item_id", "text").toArrow()
-    item_id = rows["item_id"].to_pylist()
-    index = build_index(rows["text"].to_pylist())
+    item_id, texts = rows["item_id"].to_pylist(), rows["text"].to_pylist()
+    index = build_index(texts, overlap)
+    many = np.diff(index.pieces_at)
+    wordless = [(item_id[k], text.strip()) for k, text in enumerate(texts) if not many[k] and text.strip()]
     columns = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 
     def look_up(batch: pa.RecordBatch) -> Iterator[dict]:
-        for item, symbols in index.symbols:
+        for item, symbols in wordless:
             doc_ids = batch["doc_id"].filter(pc.match_substring(batch["text"], symbols))
             if len(doc_ids):
-                yield dict(zip(columns, (doc_ids, [item_id[item]] * len(doc_ids), *[[1.0] * len(doc_ids)] * 3)))
-        for block in ta.blocks(batch["text"]) if len(index.items) else ():
+                yield dict(zip(columns, (doc_ids, [item] * len(doc_ids), *[[1.0] * len(doc_ids)] * 3)))
+        for block in ta.blocks(batch["text"]) if len(index.anchors) else ():
             hashed, found = _hashed(block)
-            best: dict[tuple[int, int], float] = {}
-            for text, piece, score in search(index, hashed, found, threshold):
-                pair = (int(text), int(index.items[piece]))
-                best[pair] = max(score, best.get(pair, 0.0))
             rows = []
-            for (text, item), score in best.items():
+            for text, items in search(index, hashed, found):
                 own = hashed[found.owner[text] : found.owner[text + 1]]
-                whole = ta.Spans(np.arange(len(own)), np.arange(len(own)), np.array([0, len(own)]))
-                runs = np.concatenate([ta.windows(own, whole, size)[0] for size in range(1, RUN + 1)])
+                runs = _runs(own, range(1, RUN + 1))
                 doc_id, whole_text = (batch[name][block.first + text].as_py() for name in ("doc_id", "text"))
-                question, answer = (half.overlap(runs, whole_text) for half in index.halves[item])
-                if min(question, answer) >= overlap:
-                    rows.append((doc_id, item_id[item], score, question, answer))
+                for item in items:
+                    question, answer = (index.overlap(half, runs, whole_text) for half in (2 * item, 2 * item + 1))
+                    if 0 < min(question, answer) >= overlap and (score := index.score(item, own)) >= threshold:
+                        rows.append((doc_id, item_id[item], score, question, answer))
             if rows:
                 yield dict(zip(columns, map(list, zip(*rows))))
 

@@ -1,6 +1,8 @@
+import pickle
 import random
 
-from spendlens.llm.benchmark_leaks import find_leaks, question_and_answer
+from spendlens.llm import benchmark_leaks
+from spendlens.llm.benchmark_leaks import build_index, find_leaks, question_and_answer
 
 ITEMS = "item_id long, text string, doc_id int"
 DOCS = "doc_id long, text string, score string, item_id int"
@@ -48,3 +50,19 @@ def test_symbols_around_and_inside_an_item_do_not_hide_it(spark):
     benchmark = spark.createDataFrame([(k, t, 1) for k, t in enumerate(items)], ITEMS)
     got = find_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 0), (2, 0), (4, 1), (6, 2), (7, 3)]
+
+
+def test_index_grows_with_the_text_and_not_with_words_times_items():
+    texts = [" ".join(f"w{20 * item + k}" for k in range(20)) + "." for item in range(3000)]
+    assert len(pickle.dumps(build_index(texts, 0.7))) < 10 * sum(map(len, texts))
+
+
+def test_a_large_benchmark_is_searched_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "PASS_BYTES", 1000)
+    rng = random.Random(6)
+    items = [sentence(rng, 12) + " " + sentence(rng, 6) for _ in range(20)]
+    benchmark = spark.createDataFrame([(k, t, 1) for k, t in enumerate(items)], ITEMS)
+    sizes = [sum(len(r.text) + 100 for r in part.collect()) for part in benchmark_leaks._passes(benchmark)]
+    assert len(sizes) > 1 and max(sizes) <= 1000 and sum(sizes) == sum(len(t) + 100 for t in items)
+    docs = spark.createDataFrame([(k, f"see {t}", None, None) for k, t in enumerate(items)], DOCS)
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()) == [(k, k) for k in range(20)]
