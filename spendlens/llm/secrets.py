@@ -27,7 +27,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A string with its padding; "=" elsewhere separates a name from its value.
+UNBROKEN = re.compile(r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]+=*")
+#: Shortest string, padding included, that is tested for randomness.
+SHORTEST = 20
 
 #: Alphabets from the narrowest: characters and the order of their values.
 ALPHABETS = tuple(
@@ -98,7 +101,7 @@ def known_patterns(text: str) -> list[Span]:
 
 def _random_strings(text: str, known: list[Span]) -> Iterator[tuple[int, int, float]]:
     for m in UNBROKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b, _ in known):
+        if m.end() - m.start() >= SHORTEST and not any(a < m.end() and m.start() < b for a, b, _ in known):
             fit, chance = randomness(m[0])
             if fit >= 0.001:
                 yield m.start(), m.end(), chance

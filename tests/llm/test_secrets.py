@@ -40,3 +40,15 @@ def test_odd_rows_and_redaction(spark):
     kinds = [[s.kind for s in r.secrets] for r in find_secrets(docs).collect()]
     assert sorted(kinds) == [[], [], [], ["assign", "hex"]]
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_random_values_are_found_behind_their_names(spark):
+    rng = random.Random(7)
+    keys = [base64.b64encode(rng.randbytes(31)).decode() for _ in range(40)]
+    names = ["AWS_KEY=", "https://example.org/a?sig=", "x=1&sig=", "see "]
+    rows = [(k, names[k % 4] + key + " end", None, None) for k, key in enumerate(keys)]
+    got = {r.doc_id: [(s.start, s.end) for s in r.secrets] for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    right = [got[k] == [(len(names[k % 4]), len(names[k % 4] + key))] for k, key in enumerate(keys)]
+    assert all(sum(right[k::4]) >= 8 for k in range(4))
+    texts = [r.text for r in redact_secrets(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert "AWS_KEY=[secret] end" in texts
