@@ -24,3 +24,18 @@ def test_canonical_copies_are_found(spark):
 def test_known_texts_have_one_licence_each(spark):
     digests = [r.digest for r in known_licenses(spark).collect()]
     assert len(digests) == len(set(digests)) >= 14
+
+
+def test_a_licence_in_the_line_of_a_copyright_statement_is_found(spark):
+    mit = " ".join(LICENSES[0][1].split())
+    rows = [
+        (1, "Copyright (c) 2020 Foo " + mit, "x", 1), (2, "Copyright 2021 Foo. Licensed under the MIT License.", "x", 1),
+        (3, "MIT License Copyright (c) 2019 Foo, (c) 2020 Bar Inc. All rights reserved. " + mit, "x", 1),
+        (4, "Prose.\n© 2021 Foo. Released under the MIT licence.\nProse.", "x", 1),
+        (5, "Copyright 2021 Foo. See AUTHORS.\n" + mit, "x", 1), (6, "Copyright 2021 Foo.", "x", 1),
+        (7, "Copyright 2021 Foo. Licensed under the MIT License, see below.\n" + mit, "x", 1),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA), known_licenses(spark))
+    assert sorted(map(tuple, found.where("line = 0 or doc_id = 4").collect())) == [
+        (1, 0, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (4, 2, "MIT"), (5, 0, "MIT"), (7, 0, "MIT"),
+    ]
