@@ -1,9 +1,13 @@
 """Licence texts and notices to recognise, by SPDX identifier.
 
-Whole texts as their publishers print them, without the copyright line, and the
-one-line notices that commonly stand in for them.
+Whole texts as their publishers print them, the headers they ask for in source
+files, and the one-line notices that commonly stand in for them.  Long texts are in
+the folder ``licenses``, one file per edition: ``<identifier>.txt``, ``<identifier>~2.txt``.
 """
 
+from collections.abc import Iterator
+from importlib import resources
+
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -27,6 +31,34 @@ The above copyright notice and this permission notice shall be included in all c
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.
+"""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.
+
+You should have received a copy of the GNU {name} along with this program. If not, see <http://www.gnu.org/licenses/>.
+"""
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The texts of the folder, each also without the advice that follows its terms."""
+    for file in sorted((resources.files(__package__) / "licenses").iterdir(), key=lambda file: file.name):
+        license_id, text = file.name.removesuffix(".txt").split("~")[0], file.read_text(encoding="utf-8")
+        yield license_id, text
+        terms, end, _ = text.partition(_END)
+        if end:
+            yield license_id, terms
+            yield license_id, terms + end
+
+
 LICENSES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
@@ -44,4 +76,11 @@ LICENSES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
+    ("GPL-2.0-or-later", _GNU_HEADER.format(name="General Public License", version="2")),
+    ("GPL-3.0-or-later", _GNU_HEADER.format(name="General Public License", version="3")),
+    ("LGPL-3.0-or-later", _GNU_HEADER.format(name="Lesser General Public License", version="3")),
+    ("AGPL-3.0-or-later", _GNU_HEADER.format(name="Affero General Public License", version="3")),
+    *_long_texts(),
 )

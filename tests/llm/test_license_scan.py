@@ -39,3 +39,12 @@ def test_a_licence_in_the_line_of_a_copyright_statement_is_found(spark):
     assert sorted(map(tuple, found.where("line = 0 or doc_id = 4").collect())) == [
         (1, 0, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (4, 2, "MIT"), (5, 0, "MIT"), (7, 0, "MIT"),
     ]
+
+
+def test_long_licences_are_found_as_printed_and_in_one_line(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0"]
+    texts = [next(text for name, text in LICENSES if name == wanted and len(text) > 5000) for wanted in names]
+    rows = [(k, text, None, None) for k, text in enumerate(texts)]
+    rows += [(k + 100, " ".join(text.split()), None, None) for k, text in enumerate(texts)]
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA), known_licenses(spark)).where("line = 0").collect()
+    assert sorted(map(tuple, found)) == sorted((k + more, 0, name) for more in (0, 100) for k, name in enumerate(names))
