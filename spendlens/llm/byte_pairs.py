@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+import re
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 from math import inf
 
@@ -30,12 +32,16 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How these vocabularies split a text into pieces before encoding each by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of a text that are split into pieces at once.
+#: White space, then other characters.  A piece never goes on from these into white space,
+#: so each such word can be split and encoded by itself.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+
+#: Characters of a text that are split into words at once.
 SECTION = 1 << 20
-#: How many results of each kind a Python worker remembers, and for keys of which length.
+#: Beyond how many words, pieces and pairs of tokens a Python worker starts to remember afresh.
 REMEMBERED = 300_000
-LONGEST_REMEMBERED = 40
-_WORD_END = regex.compile(r"\S(?=\s)")
+PAIRS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,44 +50,71 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(line.split()[0]): int(line.split()[1]) for line in file if line.strip()}
 
 
-class Memo(dict):
-    """Computed values by key; forgets them all when there are too many, and keeps none for long keys."""
+class Beginning(dict):
+    """The longest ending of the bytes so far that begins a token.
+
+    Holds by next byte the beginning that follows, and the tokens that end there,
+    longest first: for each its length, its rank and which tokens can stand before it.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: bytes):
+        self.vocabulary, self.data = vocabulary, data
+
+    def __missing__(self, byte: int):
+        following = self.vocabulary.beginning(self.data + bytes([byte]))
+        data, ranks = following.data, self.vocabulary.ranks
+        tokens = [data[k:] for k in range(len(data)) if data[k:] in ranks]
+        self[byte] = following, [(len(t), ranks[t], self.vocabulary.before(t)) for t in tokens]
+        return self[byte]
+
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+class Before(dict):
+    """Whether a token with the given rank can stand before this one without being joined to it."""
 
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
+    def __init__(self, vocabulary: Vocabulary, token: bytes):
+        self.vocabulary, self.token = vocabulary, token
+
+    def __missing__(self, rank: int) -> bool:
+        self.vocabulary.count_pair()
+        self[rank] = self.vocabulary.stay_apart(self.vocabulary.tokens[rank], self.token)
+        return self[rank]
 
 
 class Vocabulary:
     """The tokens, which of them end where, and which can stand next to each other.
 
-    ``endings`` maps the longest stretch before a byte that begins a token, with that
-    byte, to the next such stretch and to all tokens that end it, longest first.
+    What is found out is kept: at most one entry per token beginning and next byte,
+    and ``PAIRS`` pairs of tokens.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.reach = max(map(len, ranks))
-        self.beginnings = {token[:k] for token in ranks for k in range(len(token) + 1)}
-        self.endings = Memo(self._endings)
-        self.apart = Memo(lambda pair: self._stay_apart(*pair))
+        self._beginnings: dict[bytes, Beginning | None] = dict.fromkeys(
+            token[:k] for token in ranks for k in range(len(token) + 1)
+        )
+        self._before: dict[bytes, Before] = {}
+        self._pairs = 0
         self._growth: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
 
-    def beginning(self, data: bytes) -> bytes:
-        """The longest ending of ``data`` that begins a token."""
+    def beginning(self, data: bytes) -> Beginning:
         data = data[-self.reach :]
-        return next(data[k:] for k in range(len(data) + 1) if data[k:] in self.beginnings)
-
-    def _endings(self, data: bytes) -> tuple[bytes, list[bytes]]:
-        found = self.beginning(data)
-        return found, [found[k:] for k in range(len(found)) if found[k:] in self.ranks]
+        data = next(data[k:] for k in range(len(data) + 1) if data[k:] in self._beginnings)
+        found = self._beginnings[data]
+        if found is None:
+            found = self._beginnings[data] = Beginning(self, data)
+        return found
+
+    def before(self, token: bytes) -> Before:
+        return self._before.setdefault(token, Before(self, token))
+
+    def count_pair(self) -> None:
+        self._pairs += 1
+        if self._pairs > PAIRS:
+            self._pairs = 1
+            for known in self._before.values():
+                known.clear()
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two tokens that are joined last when the token is put together."""
@@ -105,7 +138,7 @@ class Vocabulary:
             self._growth[key] = steps
         return self._growth[key]
 
-    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+    def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens next to each other are never joined across their border."""
         ends, begins = self._steps(left, 1), self._steps(right, 0)
         i = j = 0
@@ -123,28 +156,29 @@ class Vocabulary:
 
 
 class PrefixTokens:
-    """The last token of every prefix of some bytes; ``tokens`` reads off the encoding."""
+    """The rank of the last token of every prefix of some bytes; ``tokens`` reads off the encoding."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self.vocabulary, self.data, self.last = vocabulary, b"", []
+        self._beginnings = [vocabulary.beginning(b"")]
         self.append(data)
 
-    def _next(self, beginning: bytes) -> bytes:
-        """Add the entry for one more byte, given what begins a token before it."""
-        last, end = self.last, len(self.last) + 1
-        beginning, endings = self.vocabulary.endings[beginning + self.data[end - 1 : end]]
-        for token in endings:
-            if len(token) == end or self.vocabulary.apart[last[end - len(token) - 1], token]:
-                last.append(token)
-                return beginning
-        raise ValueError("the vocabulary lacks a single byte")
+    def _fill(self, end: int) -> None:
+        """Add the entries that the table lacks for the bytes up to ``end``."""
+        last, beginnings = self.last, self._beginnings
+        beginning = beginnings[-1]
+        for at, byte in enumerate(self.data[len(last) : end], len(last)):
+            beginning, endings = beginning[byte]
+            beginnings.append(beginning)
+            for length, rank, before in endings:
+                if length > at or before[last[at - length]]:
+                    last.append(rank)
+                    break
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
-        beginning = self.vocabulary.beginning(self.data)
         self.data += more
-        for _ in more:
-            beginning = self._next(beginning)
+        self._fill(len(self.data))
 
     def replace(self, start: int, end: int, new: bytes) -> int:
         """Put ``new`` in the place of some bytes and return how many entries were made anew.
@@ -152,54 +186,96 @@ class PrefixTokens:
         An entry depends only on the bytes and entries one token length before it, so
         once that many entries behind the edit are as they were, all others are too.
         """
-        old, shift = self.last, len(new) - (end - start)
+        old, reach = self.last[end:], self.vocabulary.reach
+        old_beginnings = self._beginnings[end + 1 :]
+        del self.last[start:], self._beginnings[start + 1 :]
         self.data = self.data[:start] + new + self.data[end:]
-        self.last = old[:start]
-        beginning, same = self.vocabulary.beginning(self.data[:start]), 0
-        while (at := len(self.last)) < len(self.data) and same < self.vocabulary.reach:
-            beginning = self._next(beginning)
-            same = same + 1 if at >= start + len(new) and old[at - shift] == self.last[at] else 0
-        made = len(self.last) - start
-        self.last += old[len(self.last) - shift :]
-        return made
+        behind = start + len(new)
+        self._fill(behind)
+        while (at := len(self.last)) < len(self.data):
+            self._fill(at + reach)
+            if self.last[at:] == old[at - behind : at - behind + reach]:
+                break
+        made = len(self.last)
+        self.last += old[made - behind :]
+        self._beginnings += old_beginnings[made - behind :]
+        return made - start
+
+    def change_to(self, data: bytes) -> None:
+        """Encode other bytes, starting from what they have in common with the present ones."""
+        same, most = 0, min(len(data), len(self.data))
+        while same < most and data[same] == self.data[same]:
+            same += 1
+        self.replace(same, len(self.data), data[same:])
 
     def tokens(self) -> list[int]:
-        found, end = [], len(self.last)
+        found, end, tokens = [], len(self.last), self.vocabulary.tokens
         while end:
-            found.append(self.vocabulary.ranks[self.last[end - 1]])
-            end -= len(self.last[end - 1])
+            found.append(self.last[end - 1])
+            end -= len(tokens[found[-1]])
         return found[::-1]
 
 
+class TextEncoder:
+    """Token ids of whole texts, four bytes each; remembers those of the words and pieces it met.
+
+    New pieces are encoded in order, each continuing from the one before.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pieces: str):
+        self.vocabulary, self.split = Vocabulary(ranks), regex.compile(pieces)
+        self.by_word: dict[str, bytes] = {}
+        self.by_piece: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        for known in (self.by_word, self.by_piece):
+            if len(known) > REMEMBERED:
+                known.clear()
+        pieces = {word: self.split.findall(word) for word in words - self.by_word.keys()}
+        table = PrefixTokens(self.vocabulary)
+        for piece in sorted(set(chain.from_iterable(pieces.values())) - self.by_piece.keys()):
+            table.change_to(piece.encode())
+            self.by_piece[piece] = array("i", table.tokens()).tobytes()
+        for word, parts in pieces.items():
+            self.by_word[word] = b"".join(map(self.by_piece.__getitem__, parts))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of some texts; a single one is taken in sections, to hold fewer words at once."""
+        if len(texts) == 1:
+            return [b"".join(self._encode([part])[0] for part in _sections(texts[0]))]
+        return self._encode(texts)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        words = [WORD.findall(text) for text in texts]
+        self._learn(set(chain.from_iterable(words)))
+        return [b"".join(map(self.by_word.__getitem__, found)) for found in words]
+
+
 def _sections(text: str) -> Iterator[str]:
-    """Cut a long text before white space, where a piece ends in any case."""
+    """Cut a text after the words that reach over each multiple of a section's length."""
     at = 0
-    while len(text) - at > SECTION and (cut := _WORD_END.search(text, at + SECTION)):
-        yield text[at : cut.end()]
-        at = cut.end()
-    yield text[at:]
+    while at < len(text):
+        last = WORD.search(text, at + SECTION - 1)
+        end = last.end() if last else len(text)
+        yield text[at:end]
+        at = end
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pieces: str = PIECES) -> DataFrame:
     """Rows (doc_id, ids), one per input row; null and empty texts have no ids.
 
-    ``ranks`` must hold every single byte.  Other columns are ignored.
+    ``ranks`` must hold every single byte, and no match of ``pieces`` may have white
+    space after other characters.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = Vocabulary(ranks), regex.compile(pieces)
-        known = Memo(lambda piece: PrefixTokens(vocabulary, piece.encode()).tokens())
-
-        def ids_of(text: str | None) -> np.ndarray:
-            found = (map(known.__getitem__, split.findall(part)) for part in _sections(text or ""))
-            return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32)
-
+        encoder = TextEncoder(ranks, pieces)
         for batch in batches:
             for block in ta.blocks(batch["text"]):
                 rows = batch.slice(block.first, len(block))
-                ids = [ids_of(text.as_py()) for text in rows["text"]]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                ids = encoder.encode([text or "" for text in rows["text"].to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
                 yield pa.RecordBatch.from_pydict({"doc_id": rows["doc_id"], "ids": lists})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
