@@ -31,6 +31,7 @@ REQUIRED_COLUMNS = ("transaction_id", "transaction_date", "amount", "merchant",
 
 REASON_NO_AMOUNT = "Missing or invalid amount"
 REASON_NO_MERCHANT = "Missing merchant name"
+REASON_AMOUNT_TOO_LARGE = "Amount out of range"
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 31)
 
@@ -174,6 +175,7 @@ def reject_reason() -> Column:
         .when(is_blank(F.col("merchant")), F.lit(REASON_NO_MERCHANT))
         .when(~is_decimal_text(amount),
               F.concat(F.lit("could not convert string to float: '"), amount, F.lit("'")))
+        .when(parse_amount(amount).isNull(), F.lit(REASON_AMOUNT_TOO_LARGE))
     )
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators import merge, statements
 from spendlens.sources.ledger_store import write_ledger
 from spendlens.sources.snapshots import write_snapshot
+from spendlens.sources.statement_files import load_statement_files, write_clean_csv
 from spendlens.sources.tables import (
     BANK_USERS, LEDGER_ROWS, LOOKUP_REQUESTS, PURGE_REQUESTS, STATEMENT_ROWS, UPLOAD_LOG, read_table,
 )
@@ -46,6 +48,18 @@ FROM lines
 """
 
 
+def load_inbox(spark: SparkSession, inbox: str, refused: str, pattern: str = "*") -> DataFrame:
+    """The lines of every usable file in an inbox whose files differ in their columns' order, names and number.
+
+    Empty text counts as no value.  Files without a required column are written to
+    the folder ``refused`` with all that they lack; they don't affect the others.
+    """
+    found = load_statement_files(spark, inbox, pattern=pattern)
+    found.refused.write.mode("errorifexists").parquet(refused)
+    values = [F.nullif(F.col(c), F.lit("")).alias(c) for c in statements.STATEMENT_COLUMNS]
+    return found.lines.select("user_id", "filename", "row_seq", *values)
+
+
 def check_statement_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statements.check_statement_columns(lines(spark, tables_dir, *statements.REQUIRED_COLUMNS))
 
@@ -331,8 +345,6 @@ FROM upload_log
 
 def clean_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every statement line and write one cleaned, headered CSV file per uploaded file."""
-    from spendlens.sources.statement_files import write_clean_csv
-
     cleaned = statements.clean_statements(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
     write_clean_csv(cleaned, new_run_dir(spark, "clean_csv"))
     return cleaned

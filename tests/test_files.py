@@ -4,15 +4,19 @@ All file contents are made up for the tests."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators.statements import MissingColumnsError, resolve_columns
+from spendlens.operators.spend import user_spend
+from spendlens.operators.statements import REQUIRED_COLUMNS, MissingColumnsError, resolve_columns, validate_rows
 from spendlens.plans import categorizer_jobs as C
-from spendlens.sources.statement_files import read_statement_files, read_statement_layouts
+from spendlens.sources.statement_files import load_statement_files, read_statement_files
 from spendlens.sources.workspace import new_run_dir
+from spendlens.streaming.inbox import batch_lines, run_available
 
 
 def _write(path, header, rows):
@@ -45,9 +49,8 @@ def test_statement_files_keep_blanks_quotes_and_order(spark):
             ["", "2025-01-03", None, "B", ""],
             ["T3", "2025-01-04", "3.50", "C", "x"]]
     _write(f"{inbox}/user_id=u1/Export 2025-01 (acct).csv", short, rows)
-    other = new_run_dir(spark, "inbox_test")
-    _write(f"{other}/user_id=u2/s.csv", short + ("category",), [["Z9", "2025-02-01", "1", "D", "y", "Food"]])
-    df = read_statement_layouts(spark, {inbox: short, other: short + ("category",)})
+    _write(f"{inbox}/user_id=u2/s.csv", ("category",) + short, [["Food", "Z9", "2025-02-01", "1", "D", "y"]])
+    df = read_statement_files(spark, inbox)
     got = {(r.user_id, r.row_seq): r for r in df.collect()}
     first = got[("u1", 1)]
     assert first.filename == "Export 2025-01 (acct).csv"
@@ -57,11 +60,67 @@ def test_statement_files_keep_blanks_quotes_and_order(spark):
     assert got[("u2", 1)].category == "Food"
 
 
-def test_statement_files_missing_required_column_fails(spark):
+MIXED = {
+    "user_id=u1/plain.csv": (
+        ["transaction_id", "transaction_date", "amount", "merchant", "description"],
+        [["T1", "2025-01-02", "5", "M1", "D1"], ["T2", "2025-01-03", "6", "M2", "D2"]]),
+    "user_id=u1/other order.CSV": (
+        ["\ufeffdescription", " merchant ", "is_credit", "amount", "transaction_date", "transaction_id"],
+        [["D1", "M1", "True", "5", "2025-01-02", "T1"], ["D2", "M2", None, "6", "2025-01-03"]]),
+    "user_id=u2/both texts.csv": (
+        ["transaction_id", "description", "clean_description", "transaction_date", "amount", "merchant", "unknown"],
+        [["T1", "raw", "D1", "2025-01-02", "5", "M1", "x"]]),
+    "user_id=u2/lacks two.csv": (["transaction_id", "transaction_date", "description"], [["T1", "2025-01-02", "D1"]]),
+    "user_id=u2/longer line.csv": (
+        ["transaction_id", "transaction_date", "amount", "merchant", "description"],
+        [["T1", "2025-01-02", "1", "234.50", "M1", "D1"]]),
+    "user_id=u2/no lines.csv": (["transaction_id", "transaction_date", "amount", "merchant", "description"], []),
+    "user_id=u2/empty.csv": ([], []),
+}
+WANTED = {
+    ("plain.csv", 1, "T1", "2025-01-02", "5", "M1", "D1", None),
+    ("plain.csv", 2, "T2", "2025-01-03", "6", "M2", "D2", None),
+    ("other order.CSV", 1, "T1", "2025-01-02", "5", "M1", "D1", "True"),
+    ("other order.CSV", 2, None, "2025-01-03", "6", "M2", "D2", None),
+    ("both texts.csv", 1, "T1", "2025-01-02", "5", "M1", "D1", None),
+}
+SHOWN = ("transaction_id", "transaction_date", "amount", "merchant", "description", "is_credit")
+
+
+def test_one_inbox_may_mix_column_orders(spark):
     inbox = new_run_dir(spark, "inbox_test")
-    _write(f"{inbox}/user_id=u1/a.csv", ("transaction_id", "amount"), [["T1", "1"]])
-    with pytest.raises(MissingColumnsError):
-        read_statement_files(spark, inbox, ("transaction_id", "amount"))
+    for name, (header, rows) in MIXED.items():
+        _write(f"{inbox}/{name}", header, rows)
+    found = load_statement_files(spark, inbox)
+    assert {tuple(r) for r in found.lines.select("filename", "row_seq", *SHOWN).collect()} == WANTED
+    refused = {r.filename: (r.missing, r.has_longer_lines) for r in found.refused.collect()}
+    assert refused.pop("lacks two.csv") == (["amount", "merchant"], False)
+    assert refused.pop("longer line.csv") == (list(REQUIRED_COLUMNS), True)
+    assert set(refused) <= {"empty.csv"}
+
+
+def test_the_stream_reads_mixed_column_orders_alike(spark):
+    run = new_run_dir(spark, "inbox_test")
+    for name, (header, rows) in MIXED.items():
+        _write(f"{run}/inbox/{name}", header, rows)
+    seen = []
+    run_available(spark, f"{run}/inbox", f"{run}/checkpoint", lambda batch, _: seen.extend(
+        batch_lines(batch).select("filename", "line_no", *SHOWN).collect()), 3)
+    lines = {tuple(r) for r in seen}
+    refused = {r for r in lines if r[0] in ("lacks two.csv", "longer line.csv")}
+    assert lines - refused == WANTED
+    assert refused == {("lacks two.csv", 1, "T1", "2025-01-02", None, None, "D1", None),
+                       ("longer line.csv", 1, *[None] * 6)}
+
+
+def test_amounts_too_large_for_the_ledger_are_rejected(spark):
+    row = ("u1", "a.csv", 1, "12345678901234567890.00", "M", "T1", "False", dt.datetime(2025, 1, 1))
+    lines = spark.createDataFrame([row, (*row[:2], 2, "7", *row[4:5], "T2", *row[6:])], (
+        "user_id string, filename string, line_no long, amount string, merchant string, transaction_id string, "
+        "is_credit string, arrived_at timestamp_ntz"))
+    got = {r.line_no: (r.reject_reason, r.amount_value) for r in validate_rows(lines).collect()}
+    assert got == {1: ("Amount out of range", None), 2: (None, Decimal("7.00"))}
+    assert [tuple(r) for r in user_spend(lines).collect()] == [("u1", Decimal("0.00"), Decimal("7.00"), 1)]
 
 
 def test_load_clean_csv_is_all_or_nothing_per_file(spark, sf0001):
@@ -112,8 +171,6 @@ def test_cleaned_files_load_into_the_ledger(spark, sf0001):
 
 
 def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
-    from spendlens.sources.statement_files import read_statement_files
-
     inbox = new_run_dir(spark, "inbox_test")
     cols = ("transaction_id", "transaction_date", "amount", "merchant", "description")
     rows = [[f"T{i}", "2025-01-02", f"{i}.00", "SHOP", "x" * 40] for i in range(1, 3001)]
@@ -123,7 +180,7 @@ def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "16k")
     try:
-        df = read_statement_files(spark, inbox, cols, multi_line=False)
+        df = read_statement_files(spark, inbox, multi_line=False)
         got = {r.transaction_id: r.row_seq for r in df.collect()}
     finally:
         if was_set:
