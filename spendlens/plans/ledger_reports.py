@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, insights, ranking, reports
+from spendlens.operators import anomalies, comparisons, insights, ranking, reports
 from spendlens.sources.tables import LEDGER_ROWS, read_table
 
 
@@ -496,3 +496,40 @@ SELECT user_id, month, CAST(total AS DECIMAL(28,2)) AS total, count, CAST(prev A
   CASE WHEN prev > 0 THEN 100.0 * CAST(total - prev AS DOUBLE) / CAST(prev AS DOUBLE) END AS change_pct
 FROM p
 """
+
+
+def recurring_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.recurring_spending(ledger(spark, tables_dir))
+
+
+RECURRING_SPENDING_SQL = """
+WITH m AS (SELECT user_id, merchant, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+             count(*) AS payments, sum(amount) AS total
+           FROM ledger_rows WHERE NOT coalesce(is_credit, false) GROUP BY ALL),
+r AS (SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY user_id, merchant ORDER BY month) AS INT)) AS run
+      FROM m),
+latest AS (SELECT user_id, CAST(date_trunc('month', max(transaction_date)) AS DATE) AS month FROM ledger_rows GROUP BY 1),
+g AS (SELECT user_id, merchant, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS INT) AS months,
+        CAST(sum(payments) AS BIGINT) AS payments, CAST(sum(total) AS DECIMAL(28,2)) AS total
+      FROM r GROUP BY user_id, merchant, run HAVING count(*) >= 3)
+SELECT g.*, CAST(total AS DOUBLE) / months AS monthly, last_month = latest.month AS ongoing
+FROM g JOIN latest USING (user_id)
+"""
+
+
+def peer_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.peer_spending(ledger(spark, tables_dir))
+
+
+PEER_SPENDING_SQL = """
+WITH months AS (SELECT user_id, count(DISTINCT date_trunc('month', transaction_date)) AS months FROM ledger_rows GROUP BY 1),
+t AS (SELECT user_id, category, CAST(sum(amount) * 100 AS BIGINT) AS cents
+      FROM ledger_rows WHERE NOT coalesce(is_credit, false) GROUP BY ALL),
+u AS (SELECT user_id, category, (2 * cents + months) // (2 * months) AS cents FROM t JOIN months USING (user_id)),
+p AS (SELECT *, count(*) OVER (PARTITION BY category) AS peers,
+        rank() OVER (PARTITION BY category ORDER BY cents) - 1 AS below FROM u),
+m AS (SELECT category, median(cents) / 100 AS peer_median FROM u GROUP BY 1)
+SELECT user_id, category, CAST(CAST(cents AS DECIMAL(26,0)) * 0.01 AS DECIMAL(28,2)) AS monthly, peers, peer_median,
+  100.0 * below / peers AS percentile
+FROM p JOIN m USING (category)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import merge, statements
+from spendlens.operators import comparisons, merge, statements
 from spendlens.sources.ledger_store import write_ledger
 from spendlens.sources.snapshots import write_snapshot
 from spendlens.sources.statement_files import load_statement_files, write_clean_csv
@@ -348,3 +348,46 @@ def clean_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = statements.clean_statements(lines(spark, tables_dir, *statements.STATEMENT_COLUMNS))
     write_clean_csv(cleaned, new_run_dir(spark, "clean_csv"))
     return cleaned
+
+
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.transaction_history(
+        lines(spark, tables_dir, "arrived_at", "transaction_id", "merchant", "amount"))
+
+
+TRANSACTION_HISTORY_SQL = _LINES_SQL + f"""
+, v AS (SELECT user_id, filename, line_no, arrived_at, {_strip('transaction_id')} AS tid, {_strip('merchant')} AS merchant,
+    CAST(round(CAST({_strip('amount')} AS DECIMAL(38,16)), 2) AS DECIMAL(18,2)) AS amount
+  FROM lines
+  WHERE coalesce({_strip('transaction_id')}, '') <> '' AND coalesce({_strip('merchant')}, '') <> ''
+    AND regexp_full_match(coalesce({_strip('amount')}, ''), '[+-]?[0-9]+(\\.[0-9]+)?')),
+f AS (SELECT DISTINCT ON (user_id, filename, tid) * FROM v ORDER BY user_id, filename, tid, line_no),
+c AS (SELECT *, CASE WHEN lag(amount) OVER w = amount AND lag(merchant) OVER w = merchant THEN 0 ELSE 1 END AS new
+      FROM f WINDOW w AS (PARTITION BY user_id, tid ORDER BY arrived_at, filename)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY user_id, tid ORDER BY arrived_at, filename) AS version FROM c),
+g AS (SELECT user_id, tid, CAST(version AS INT) AS version, amount, merchant, min(arrived_at) AS valid_from, count(*) AS files
+      FROM n GROUP BY ALL)
+SELECT user_id, tid AS transaction_id, version, amount, merchant, valid_from,
+  lead(valid_from) OVER (PARTITION BY user_id, tid ORDER BY version) AS valid_to, files
+FROM g
+"""
+
+
+def overlapping_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.overlapping_statements(
+        lines(spark, tables_dir, "arrived_at", "transaction_date", "merchant", "amount"))
+
+
+OVERLAPPING_STATEMENTS_SQL = _LINES_SQL + f"""
+, c AS (SELECT user_id, filename, arrived_at, {_strip('transaction_date')} AS d, {_strip('merchant')} AS m,
+    {_strip('amount')} AS a, count(*) AS n
+  FROM lines GROUP BY ALL HAVING coalesce(d, '') <> '' AND coalesce(m, '') <> '' AND coalesce(a, '') <> ''),
+s AS (SELECT user_id, filename, sum(n) AS size FROM c GROUP BY ALL),
+p AS (SELECT x.user_id, x.filename AS first_file, y.filename AS second_file, CAST(sum(least(x.n, y.n)) AS BIGINT) AS shared
+  FROM c x JOIN c y ON x.user_id = y.user_id AND x.d = y.d AND x.m = y.m AND x.a = y.a
+    AND (x.arrived_at, x.filename) < (y.arrived_at, y.filename) GROUP BY ALL)
+SELECT p.*, shared / least(x.size, y.size) AS overlap
+FROM p JOIN s x ON x.user_id = p.user_id AND x.filename = first_file
+  JOIN s y ON y.user_id = p.user_id AND y.filename = second_file
+WHERE shared / least(x.size, y.size) >= 0.25
+"""

@@ -40,6 +40,8 @@ CASES = [
     ("insight_late_night", L.INSIGHT_LATE_NIGHT_SQL),
     ("rescore_ledger_anomalies", L.RESCORE_LEDGER_ANOMALIES_SQL),
     ("monthly_spend_trend", L.MONTHLY_SPEND_TREND_SQL),
+    ("recurring_spending", L.RECURRING_SPENDING_SQL),
+    ("peer_spending", L.PEER_SPENDING_SQL),
 ]
 
 

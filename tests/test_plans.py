@@ -15,7 +15,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 JOBS = [
     L.spend_by_category, L.spending_summary, L.category_breakdown, L.category_share, L.daily_totals,
     L.detect_anomalies, L.anomaly_summary, L.sigma_outliers, L.generate_insights, L.analytics_report,
-    L.dashboard_report, L.page_transactions, L.rank_by_amount, L.monthly_spend_trend, S.dedupe_first,
+    L.dashboard_report, L.page_transactions, L.rank_by_amount, L.monthly_spend_trend, L.recurring_spending,
+    L.peer_spending, S.transaction_history, S.overlapping_statements, S.dedupe_first,
     S.conform_ledger, S.normalize_descriptions, S.upload_audit, S.resolve_id_collisions, C.tfidf_features,
 ]
 

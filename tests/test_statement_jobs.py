@@ -28,6 +28,8 @@ CASES = [
     ("reconcile_upload_counts", S.RECONCILE_UPLOAD_COUNTS_SQL),
     ("ledger_orphans", S.LEDGER_ORPHANS_SQL),
     ("upload_status", S.UPLOAD_STATUS_SQL),
+    ("transaction_history", S.TRANSACTION_HISTORY_SQL),
+    ("overlapping_statements", S.OVERLAPPING_STATEMENTS_SQL),
 ]
 
 
