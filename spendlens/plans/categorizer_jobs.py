@@ -3,6 +3,9 @@ evaluation of stored predictions, plus the strict loader of cleaned files."""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +13,21 @@ from spendlens.functions.text import normalize_description, strip_ws
 from spendlens.operators import categorizer as cz
 from spendlens.operators import statements, text_features as tf
 from spendlens.operators.clean_load import new_ledger_rows, strict_load, upload_records
+from spendlens.operators.ingest import LEDGER_COLUMNS
 from spendlens.operators.merge import register_users
 from spendlens.sources.ledger_store import write_ledger
+from spendlens.sources.model_registry import TrainedModel, register_models
 from spendlens.sources.snapshots import write_snapshot
 from spendlens.sources.statement_files import read_clean_files
 from spendlens.sources.tables import (
     BANK_USERS, CLEAN_ROWS, LEDGER_ROWS, STATEMENT_ROWS, UPLOAD_LOG, read_table,
 )
-from spendlens.sources.workspace import new_run_dir
+from spendlens.sources.workspace import new_run_dir, reuse
 
 CLEAN_KEY = ["filename", "line_no"]
+# Users also give categories of their own, a few rows each.  Above this weight, which none of
+# the usual categories reaches, their rows would decide what common merchants are taken for.
+MAX_GIVEN_WEIGHT = 3.0
 
 
 def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +121,42 @@ def train_forest_categorizer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train_and_evaluate(spark, tables_dir, "forest")
 
 
+def retrain_categorizer(spark: SparkSession, tables_dir: str, registry: str | None = None) -> DataFrame:
+    """Train the categorizer again with the categories that users gave, and activate the better one.
+
+    Ledger rows without a predicted category carry one that a user gave.  A fifth of
+    them is held out; ``current`` learns from the cleaned statements alone, ``candidate``
+    from the other ledger rows too.  The candidate becomes active if its macro F1 on the
+    held-out rows is higher.  Both are recorded in ``registry`` (default: a new one in the
+    scratch folder) and the active one is saved there, where the ingest finds it.
+    """
+    registry = registry or new_run_dir(spark, "models")
+    text = F.coalesce("clean_description", F.lit("")).alias("clean_description")
+    cleaned = clean_rows(spark, tables_dir).select(F.concat_ws("/", *CLEAN_KEY).alias("row"), text, "category")
+    given = read_table(spark, tables_dir, LEDGER_ROWS).where("predicted_category is null").select(
+        F.col("id").cast("string").alias("row"), text, "category")
+    split = reuse(cz.stratified_split(given, "category", ["row"], test=0.2, seed=42))
+    held_out = split.where("is_test")
+    extra = split.where("not is_test").select(F.concat(F.lit("ledger/"), "row").alias("row"), "clean_description", "category")
+    results = []
+    for name, rows in (("current", cleaned), ("candidate", cleaned.unionByName(extra))):
+        model = cz.fit_categorizer(rows, ["row"], max_weight=MAX_GIVEN_WEIGHT)
+        scores = cz.classifier_metrics(cz.predict_categories(model, held_out), name).first()
+        results.append((name, rows.count(), scores, model))
+    split.unpersist()
+    (_, _, now, _), (_, _, new, _) = results
+    best = "candidate" if new.macro_f1 > now.macro_f1 else "current"
+    served = cz.save_categorizer(next(m for name, _, _, m in results if name == best), f"{registry}/saved/{uuid.uuid4().hex}")
+    register_models(spark, registry, [
+        TrainedModel(name, "logistic regression", scores.accuracy, scores.macro_f1, n, served if name == best else None,
+                     name == best)
+        for name, n, scores, _ in results
+    ], dt.datetime.now())
+    return spark.createDataFrame(
+        [(name, n, scores.n, scores.accuracy, scores.macro_f1, name == best) for name, n, scores, _ in results],
+        "model string, n_train bigint, n_test bigint, accuracy double, macro_f1 double, is_active boolean")
+
+
 def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on all cleaned rows and score every ledger description."""
     model = cz.fit_categorizer(clean_rows(spark, tables_dir), CLEAN_KEY, kind="logistic")
@@ -243,15 +287,18 @@ def load_clean_csv(spark: SparkSession, path: str, user_id: str, tables_dir: str
 def load_clean_files(spark: SparkSession, rows: DataFrame, user_id: str, tables_dir: str, out_dir: str) -> DataFrame:
     """Load every file whose values all parse and return its rows.
 
-    Written under ``out_dir``: the rows to add to the ledger, in the ledger's own
-    columns and layout; one upload record per file, failed ones with the reason;
-    and the user table with the user registered.  Loading a file again adds nothing.
+    Written under ``out_dir``: the ledger with these rows added; the upload log with a
+    record per file, failed ones with the reason; and the user table with the user
+    registered.  Loading a file again adds nothing to the ledger and replaces its record.
     """
     loaded, files = strict_load(rows, user_id)
     loaded = write_snapshot(loaded, f"{out_dir}/loaded_rows")
     ledger = read_table(spark, tables_dir, LEDGER_ROWS)
-    write_ledger(new_ledger_rows(loaded, ledger), f"{out_dir}/{LEDGER_ROWS}")
-    write_snapshot(upload_records(files, user_id, read_table(spark, tables_dir, UPLOAD_LOG)), f"{out_dir}/{UPLOAD_LOG}")
+    write_ledger(ledger.select(*LEDGER_COLUMNS).unionByName(new_ledger_rows(loaded, ledger)), f"{out_dir}/{LEDGER_ROWS}")
+    uploads = read_table(spark, tables_dir, UPLOAD_LOG)
+    records = upload_records(files, user_id, uploads)
+    others = uploads.join(records.select("upload_id"), "upload_id", "left_anti").select(*records.columns)
+    write_snapshot(others.unionByName(records), f"{out_dir}/{UPLOAD_LOG}")
     users = register_users(read_table(spark, tables_dir, BANK_USERS), loaded.select("user_id"))
     write_snapshot(users.drop("is_new"), f"{out_dir}/{BANK_USERS}")
     return loaded

@@ -163,9 +163,14 @@ def test_cleaned_files_load_into_the_ledger(spark, sf0001):
     assert C.load_clean_files(spark, rows, "u1", sf0001, out).count() == 40
     added = spark.read.parquet(f"{out}/ledger_rows")
     assert set(added.columns) - {"user_bucket"} == set(LEDGER_COLUMNS)
-    stored = spark.read.parquet(f"{sf0001}/ledger_rows.parquet").agg({"id": "max"}).first()[0]
+    before = spark.read.parquet(f"{sf0001}/ledger_rows.parquet")
+    assert before.select(*LEDGER_COLUMNS).exceptAll(added.select(*LEDGER_COLUMNS)).count() == 0
+    assert added.count() == before.count() + 40
+    stored = before.agg({"id": "max"}).first()[0]
     assert added.where(F.col("id") > stored).select("id", "transaction_id").distinct().count() == 40
-    upload = spark.read.parquet(f"{out}/upload_log").first()
+    log = spark.read.parquet(f"{out}/upload_log")
+    assert log.count() == spark.read.parquet(f"{sf0001}/upload_log.parquet").count() + 1
+    upload = log.where("user_id = 'u1'").first()
     assert (upload.filename, upload.num_transactions, upload.status) == (name, 40, "completed")
     assert spark.read.parquet(f"{out}/bank_users").where("user_id = 'u1' and id is not null").count() == 1
 
