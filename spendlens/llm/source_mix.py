@@ -62,7 +62,8 @@ def _rate() -> Column:
 
 def balance(groups: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``unit`` and ``tilt``, the solution of the dual for each source."""
-    unit = groups.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("unit"))
+    mean = F.sum(F.col("size") * F.col("n")) / F.sum("n")
+    unit = groups.groupBy("source").agg(F.greatest(mean, F.lit(1.0)).alias("unit"))
     start = F.when(F.col("target") >= MOST * F.col("source_size"), F.lit(1e12)).otherwise(0.0)
     none = F.lit(None).cast("double")
     state = targets.join(unit, targets["source"].eqNullSafe(unit["source"])).drop(unit["source"])

@@ -59,3 +59,13 @@ def test_rows_are_repeated_as_they_are(spark):
     total = docs.select(n_words().alias("n")).agg({"n": "sum"}).first()[0]
     assert abs(mixed.select(n_words().alias("n")).agg({"n": "sum"}).first()[0] - 1.5 * total) < 50
     assert repeated_by_mix(docs.limit(0)).collect() == []
+
+
+def test_a_source_of_empty_texts_takes_nothing_from_the_others(spark):
+    rows = [(k, "one two three", "full", "x", 1) for k in range(40)]
+    rows += [(50, "", "empty", "x", 1), (51, None, "empty", "x", 1), (52, " \n", "empty", "x", 1), (53, None, None, None, None)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(rows) and {r.target for r in got if r.row.source != "full"} == {0.0}
+    assert sum(r.copies * r.size for r in got) == 180
+    only_empty = mix_sources(spark.createDataFrame(rows[40:], SCHEMA)).collect()
+    assert len(only_empty) == 4 and not any(r.copies * r.size for r in only_empty)
