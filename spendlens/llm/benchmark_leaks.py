@@ -6,7 +6,7 @@ All items above a threshold are retrieved by block-max WAND: the commonest words
 passage, which together cannot lift any item far, open no posting lists; the maxima of
 the other words in each block of items tell which blocks can hold a result; and only
 items that can still reach the threshold are scored in full.  An item has leaked when
-the passages that found it repeat both its question and its answer.
+a passage that found it repeats both its question and its answer.
 
 Words are runs of letters and digits, so an item is found whatever symbols touch it.
 Where an item or one half of it has only symbols, those are looked up as they stand.
@@ -294,9 +294,10 @@ def _rarity(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.7) -> DataFrame:
     """Rows (doc_id, item_id, score, question_overlap, answer_overlap): leaked items per document.
 
-    ``score`` is the best passage's; an overlap is the share of the question's or
-    answer's runs of three words that the retrieved passages repeat.  Both must reach
-    ``overlap`` and be above 0.  Null and empty texts neither leak nor are leaked.
+    An item has leaked when one retrieved passage, with as many words around it as the
+    item needs if it is longer than a passage, repeats both halves: an overlap is the
+    share of the question's or answer's runs of three words found there, and both must
+    reach ``overlap`` and be above 0.  ``score`` is that of the best such passage.  Null and empty texts neither leak nor are leaked.
     A benchmark of more than ``PASS_BYTES`` is searched in several passes over the
     documents, one after the other, so that only one index is in memory.  How rare a
     word is always counts over the whole benchmark, so passes change no result.
@@ -325,8 +326,8 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, words: DataFrame | None,
     rows = benchmark.orderBy("item_id", "text").toArrow()
     item_id, texts = rows["item_id"].to_pylist(), rows["text"].to_pylist()
     index = build_index(texts, _known_rarity(texts, words) if words is not None else None)
-    worded = set(index.item.tolist())
-    wordless = [(item_id[k], text.strip()) for k, text in enumerate(texts) if k not in worded and text.strip()]
+    pieces = np.bincount(index.item, minlength=len(texts))
+    wordless = [(item_id[k], text.strip()) for k, text in enumerate(texts) if not pieces[k] and text.strip()]
     columns = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
 
     def look_up(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -334,7 +335,7 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, words: DataFrame | None,
             doc_ids = batch["doc_id"].filter(pc.match_substring(batch["text"], symbols))
             if len(doc_ids):
                 yield dict(zip(columns, (doc_ids, [item] * len(doc_ids), *[[1.0] * len(doc_ids)] * 3)))
-        for block in ta.blocks(batch["text"]) if worded else ():
+        for block in ta.blocks(batch["text"]) if pieces.any() else ():
             hashed, found = _hashed(block)
             best: dict[tuple[int, int], list] = {}
             for results in search(index, hashed, found, threshold):
@@ -343,12 +344,14 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, words: DataFrame | None,
             rows = []
             for (text, item), passages in best.items():
                 own = hashed[found.owner[text] : found.owner[text + 1]]
-                held = [_runs(own[start : start + 2 * PIECE], range(1, RUN + 1)) for _, start in passages]
-                runs = np.unique(np.concatenate(held))
                 doc_id, whole_text = (batch[name][block.first + text].as_py() for name in ("doc_id", "text"))
-                question, answer = (index.overlap(half, runs, whole_text) for half in (2 * item, 2 * item + 1))
-                if 0 < min(question, answer) >= overlap:
-                    rows.append((doc_id, item_id[item], max(passages)[0], question, answer))
+                around = PIECE * int(pieces[item] - 1)
+                for score, start in sorted(passages, reverse=True):
+                    runs = _runs(own[max(start - around, 0) : start + 2 * PIECE + around], range(1, RUN + 1))
+                    question, answer = (index.overlap(half, runs, whole_text) for half in (2 * item, 2 * item + 1))
+                    if 0 < min(question, answer) >= overlap:
+                        rows.append((doc_id, item_id[item], score, question, answer))
+                        break
             if rows:
                 yield dict(zip(columns, map(list, zip(*rows))))
 
