@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import tables
 from spendlens.llm.benchmark_leaks import find_leaks
+from spendlens.llm.document_stats import held_out
 from spendlens.llm.near_duplicates import group_near_duplicates
 from spendlens.llm.quality_rules import judge_quality
 from spendlens.llm.secrets import redact_secrets
@@ -19,33 +20,64 @@ from spendlens.llm.source_mix import repeated_by_mix
 from spendlens.sources.tables import read_table
 
 
-def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    return docs.join(doc_ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row, ``row``, written down so that it stays the same.
+
+    Stages that judge rows work with it in place of ``doc_id``, which may be missing or repeated.
+    """
+    return tables.stage(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
+def _only(numbered: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    return numbered.join(rows.select("row"), "row", "left_semi").select(columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; those without a number are dropped."""
-    return _only(docs, judge_quality(docs, read_table(spark, tables_dir, tables.LABELS)).where("kept"))
+    """Rows that pass the quality rules, each judged by its own text.
+
+    Null, empty and very short texts go.  Rows that share a ``doc_id``, or have none, are
+    judged one by one; those with a label teach the rules.
+    """
+    numbered = _numbered(docs)
+    known = read_table(spark, tables_dir, tables.LABELS).where(~held_out()).select(
+        F.col("doc_id").alias("labelled"), "quality")
+    labels = numbered.select("row", "doc_id").join(known, F.col("doc_id") == F.col("labelled")).select(
+        F.col("row").alias("doc_id"), "quality")
+    judged = judge_quality(_by_row(numbered), labels)
+    return _only(numbered, judged.where("kept").select(F.col("doc_id").alias("row")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest number of each near-duplicate group."""
-    return _only(docs, group_near_duplicates(docs).where("doc_id = component_id"))
+    """One row of each near-duplicate group: the one with the smallest number, if any has one.
+
+    Exact copies count as near duplicates, also under one ``doc_id``.  Null and empty texts are
+    like no other and all stay.
+    """
+    numbered = _numbered(docs)
+    groups = group_near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return _only(numbered, first.select("first.row"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, tables.BENCHMARK))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Rows that repeat no benchmark item; null and empty texts repeat none."""
+    numbered = _numbered(docs)
+    leaks = find_leaks(_by_row(numbered), read_table(spark, tables_dir, tables.BENCHMARK))
+    return numbered.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with secrets replaced in the text and lengths adjusted."""
+    """All rows, with secrets replaced in the text and lengths adjusted; null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the balanced mix of sources uses it."""
+    """Each row as often as the balanced mix of sources uses it; rows without a source form one."""
     return repeated_by_mix(docs)
 
 
