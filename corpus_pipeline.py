@@ -21,11 +21,15 @@ from spendlens.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number per row, ``row``, written down so that it stays the same.
+    """``docs`` with a number per row, ``row``, by which stages judge them.
 
-    Stages that judge rows work with it in place of ``doc_id``, which may be missing or repeated.
+    That is ``doc_id`` where every row has one of its own.  Otherwise rows get new
+    numbers, and a copy is written down with them so that they stay the same.
     """
-    return tables.stage(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.limit(1).count():
+        return tables.stage(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    return docs.withColumn("row", F.col("doc_id").cast("long"))
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
