@@ -3,10 +3,12 @@
 A key or token looks like independent draws from its alphabet.  For each long
 unbroken string the alphabet is inferred, then three tests ask whether its
 symbols are used evenly, alternate as chance would have it, and do not depend on
-the previous one.  Ordinary long words fail them, but a short word may pass by
-luck.  How likely that is depends on length, so each string gets the probability
-that ordinary text of its length looks as even, and the false discovery rate is
-controlled over the whole corpus, separately for short and for long strings.
+the previous one.  A string that fails one is ordinary.  For the others, each test
+also tells how likely ordinary text of that length comes out as random: its symbols
+as even, its kinds of characters changing as often, its neighbours as unusual.
+From these probabilities the false discovery rate is controlled over all strings
+of the corpus, separately for short and for long ones.  Strings without a letter
+are numbers, dates or rules, which look random by nature, and are never reported.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.letter_pairs import chance_of_pairs
 from spendlens.llm.tables import documents, map_batches, stage
 
 ASSIGN = re.compile(
@@ -38,15 +41,23 @@ ALPHABETS = tuple(
     for characters in (
         "0123456789abcdef",
         "0123456789ABCDEF",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+        "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+        "abcdefghijklmnopqrstuvwxyz",
         "0123456789abcdefghijklmnopqrstuvwxyz",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
     )
 )
 #: Square sum of symbol shares in ordinary words, and the sum of their cubes.
 WORD_SQUARES, WORD_CUBES = 0.065, 0.0055
+#: Highest usual share of neighbours in a name that differ in kind (lower case, capital, digit, mark).
+KIND_CHANGES = 0.35
 #: Strings from this length on are judged apart from shorter ones.
 LONG = 32
+#: Least probability of a test's outcome, were the string random, to go on with it.
+FIT = 0.001
 BIN = 10  # bins per power of ten of a probability
 
 Span = tuple[int, int, str]
@@ -56,18 +67,14 @@ def _upper_tail(z: float) -> float:
     return math.erfc(z / math.sqrt(2)) / 2
 
 
-def randomness(text: str) -> tuple[float, float]:
-    """How well a string passes as random (smallest of three probabilities), and how
-    likely ordinary text would use its symbols as evenly."""
-    body = text.rstrip("=")
-    order = next((a for a in ALPHABETS if all(c in a for c in body)), None)
-    if order is None or len(body) < 8:
-        return 0.0, 1.0
-    n, size = len(body), min(len(order), 64)
-    values = [order[c] for c in body]
-    squares = sum(v * v for v in Counter(values).values())
-    uneven = squares * size / n - n
-    even = _upper_tail((uneven - (size - 1)) / math.sqrt(2 * (size - 1)))
+def _kind(c: str) -> int:
+    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+
+
+def _looks_random(values: list[int], squares: int, size: int) -> bool:
+    """Whether values drawn evenly from ``size`` would fail none of the three tests."""
+    n = len(values)
+    even = _upper_tail((squares * size / n - n - (size - 1)) / math.sqrt(2 * (size - 1)))
 
     high = [2 * v >= size for v in values]
     ups = sum(high)
@@ -79,14 +86,26 @@ def randomness(text: str) -> tuple[float, float]:
     mean = sum(values) / n
     variance = sum((v - mean) ** 2 for v in values) or 1e-9
     serial = sum((a - mean) * (b - mean) for a, b in zip(values, values[1:])) / variance
-    serial_fit = 2 * _upper_tail(abs(serial) * math.sqrt(n))
+    return min(even, runs_fit, 2 * _upper_tail(abs(serial) * math.sqrt(n))) >= FIT
 
+
+def chance_as_text(text: str) -> float:
+    """How likely ordinary text of this length looks as random, 1 if it does not look random."""
+    body = text.rstrip("=")
+    order = next((a for a in ALPHABETS if all(c in a for c in body)), None)
+    if order is None or len(body) < 8 or not any(c.isalpha() for c in body):
+        return 1.0
+    n = len(body)
+    squares = sum(v * v for v in Counter(body).values())
+    if not _looks_random([order[c] for c in body], squares, min(len(order), 64)):
+        return 1.0
     word_squares = n * n * WORD_SQUARES + n * (1 - WORD_SQUARES)
     word_spread = math.sqrt(4 * n**3 * (WORD_CUBES - WORD_SQUARES**2) + 2 * n * n * WORD_SQUARES)
-    if not any(c.isdigit() for c in body):
-        return 0.0, 1.0  # letters alone are a word or a name
-    digits = 0.05 ** min(sum(c.isdigit() for c in body), 12)
-    return min(even, runs_fit, serial_fit), max(1e-30, digits * _upper_tail((word_squares - squares) / word_spread))
+    even = _upper_tail((word_squares - squares) / word_spread)
+    changes = sum(_kind(a) != _kind(b) for a, b in zip(body, body[1:]))
+    usual = KIND_CHANGES * (n - 1)
+    changing = _upper_tail((changes - usual) / math.sqrt(usual * (1 - KIND_CHANGES)))
+    return min(1.0, max(1e-30, 3 * min(even, changing, chance_of_pairs(body))))
 
 
 def known_patterns(text: str) -> list[Span]:
@@ -102,9 +121,7 @@ def known_patterns(text: str) -> list[Span]:
 def _random_strings(text: str, known: list[Span]) -> Iterator[tuple[int, int, float]]:
     for m in UNBROKEN.finditer(text):
         if m.end() - m.start() >= SHORTEST and not any(a < m.end() and m.start() < b for a, b, _ in known):
-            fit, chance = randomness(m[0])
-            if fit >= 0.001:
-                yield m.start(), m.end(), chance
+            yield m.start(), m.end(), chance_as_text(m[0])
 
 
 def _limits(found: DataFrame, rate: float) -> dict[bool, int]:

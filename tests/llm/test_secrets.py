@@ -52,3 +52,43 @@ def test_random_values_are_found_behind_their_names(spark):
     assert all(sum(right[k::4]) >= 8 for k in range(4))
     texts = [r.text for r in redact_secrets(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert "AWS_KEY=[secret] end" in texts
+
+
+def _name(rng, words, length=20):
+    """A made-up identifier or path of joined words."""
+    mark, name = rng.choice(["_", "-", "/", ""]), ""
+    while len(name) < length:
+        word = rng.choice(words)
+        name += mark + (word if mark else word.capitalize())
+    return name.strip(mark)
+
+
+def test_keys_of_letters_are_found_and_numbers_are_not(spark):
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(rng.choices(letters + letters.upper() * (k % 2), k=36)) for k in range(40)]
+    numbers = ["".join(rng.choices("0123456789", k=22)) for _ in range(40)] + ["2024-01-31-2024-02-29-77"]
+    rows = [(k, f"see {w} there", None, None) for k, w in enumerate(keys + numbers)]
+    hits = {r.doc_id for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect() if r.secrets}
+    assert len(hits) >= 38 and max(hits) < len(keys)
+
+
+def test_false_discoveries_in_ordinary_text_stay_at_the_rate(spark):
+    rng = random.Random(12)
+    words = """river orange window market silver garden winter bridge paper cloud engine letter school
+        Fenster Strasse Wohnung Zeitung maison lumiere voiture fromage ventana ciudad naranja zapato""".split()
+    names = [_name(rng, words) for _ in range(6000)]
+    keys = [base64.b64encode(rng.randbytes(30)).decode() for _ in range(300)]
+    rows = [(k, " ".join(part), None, None) for k, part in enumerate(zip(*[iter(names + keys)] * 10))]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA), rate=0.05).collect()
+    right = sum(len(r.secrets) for r in found if r.doc_id >= 600)
+    wrong = sum(len(r.secrets) for r in found if r.doc_id < 600)
+    assert right >= 270
+    assert wrong <= 0.05 * (right + wrong)
+
+
+def test_a_very_long_string_and_one_symbol(spark):
+    rng = random.Random(13)
+    rows = [(1, base64.b64encode(rng.randbytes(300_000)).decode(), "", 0), (2, "x" * 400_000, "", 0), (3, "-" * 50, "", 0)]
+    found = find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in found if r.secrets] == [1]
