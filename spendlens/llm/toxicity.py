@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm import text_arrays as ta
 from spendlens.llm.document_stats import held_out, labelled
-from spendlens.llm.tables import LABELS, documents, map_batches
+from spendlens.llm.tables import LABELS, documents, map_batches, stage
 from spendlens.sources.tables import read_table
 
 #: Features are hashed to so many slots; slot 0 is the constant term.
@@ -77,13 +77,19 @@ def fit_ftrl(
     return weights(pull, squares, least)
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Up to ``sample`` labelled texts to learn from; of rows that share a ``doc_id``, the first text in order."""
+    known = labelled(docs.select("doc_id"), labels, "toxic").dropDuplicates(["doc_id"])
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("of"), "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("of"))
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
     """Slots with a weight, in order, and their weights."""
-    known = labelled(docs.select("doc_id"), labels, "toxic")
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("of"), "label")
-    shards = max(1, round(known.count() / SHARD))
-    texts = docs.join(F.broadcast(known), F.col("doc_id") == F.col("of"))
-    texts = texts.select(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).alias("shard"), "doc_id", "text", "label")
+    texts = stage(training_texts(docs, labels, sample), "toxicity-texts")
+    shards = max(1, round(texts.count() / SHARD))
+    shard = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).alias("shard")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("doc_id")
@@ -94,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tu
         slots = np.flatnonzero(weight)
         return pa.table({"slot": slots, "weight": weight[slots]})
 
-    fitted = texts.groupBy("shard").applyInArrow(fit, "slot long, weight double")
+    fitted = texts.select(shard, "doc_id", "text", "label").groupBy("shard").applyInArrow(fit, "slot long, weight double")
     summed = fitted.groupBy("slot").agg(F.sum("weight").alias("weight")).orderBy("slot").toArrow()
     return summed["slot"].to_numpy(), summed["weight"].to_numpy() / shards
 

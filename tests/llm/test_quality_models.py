@@ -6,7 +6,7 @@ import numpy as np
 from spendlens.llm.boosted_trees import fit_trees
 from spendlens.llm.quality_classifier import score_quality
 from spendlens.llm.quality_rules import judge_quality
-from spendlens.llm.toxicity import score_toxicity
+from spendlens.llm.toxicity import score_toxicity, training_texts
 
 DOCS = "doc_id long, text string, score string, label int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -63,3 +63,9 @@ def test_trees_keep_their_direction():
     grid = np.linspace(-4, 4, 200)
     for other in (-1.0, 0.0, 1.0):
         assert (np.diff(trees.score(np.column_stack([grid, np.full(200, other)]))) >= -1e-12).all()
+
+
+def test_an_id_is_learned_from_once(spark):
+    docs = spark.createDataFrame([(7, f"same id {k}", None, None) for k in range(300)] + [(41, "other", None, None)], DOCS)
+    labels = spark.createDataFrame([(7, 1, 1), (7, 1, 1), (41, 1, 0)], LABELS)
+    assert Counter(r.doc_id for r in training_texts(docs, labels).collect()) == {7: 1, 41: 1}
