@@ -113,6 +113,15 @@ def test_the_stream_reads_mixed_column_orders_alike(spark):
                        ("longer line.csv", 1, *[None] * 6)}
 
 
+def test_a_backlog_of_small_files_shares_one_batch(spark):
+    run = new_run_dir(spark, "inbox_test")
+    for i in range(60):
+        _write(f"{run}/inbox/user_id=u{i}/a.csv", ["transaction_id"], [[f"T{i}"]])
+    batches = []
+    run_available(spark, f"{run}/inbox", f"{run}/checkpoint", lambda batch, _: batches.append(batch.count()))
+    assert batches == [120]
+
+
 def test_amounts_too_large_for_the_ledger_are_rejected(spark):
     row = ("u1", "a.csv", 1, "12345678901234567890.00", "M", "T1", "False", dt.datetime(2025, 1, 1))
     lines = spark.createDataFrame([row, (*row[:2], 2, "7", *row[4:5], "T2", *row[6:])], (
