@@ -50,6 +50,14 @@ def test_vectors_hold_the_same_weights_without_a_shuffle(spark):
     assert got == pytest.approx(want)
 
 
+def test_equal_texts_of_a_class_are_trained_on_as_one_weighted_row(spark):
+    texts = [("corner cafe", "Food")] * 6 + [("city tram", "Transport")] * 3 + [("city cafe", "Food")] * 3
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "k int, clean_description string, category string")
+    fitted = cz.fit_categorizer(rows, ["k"])
+    trained = fitted.model.summary.predictions.select("_label", F.round("_w", 6).alias("w")).collect()
+    assert sorted(tuple(r) for r in trained) == [(0.0, 2.0), (0.0, 4.0), (1.0, 6.0)]
+
+
 def test_terms_edge_rows(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "a"), (4, "Ab cd"), (5, "x café_1 é")], "k int, t string")
     got = {r.k: r.terms for r in tf.text_ngrams(df, ["k"], "t").collect()}
