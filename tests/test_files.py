@@ -15,7 +15,7 @@ from spendlens.operators.spend import user_spend
 from spendlens.operators.statements import REQUIRED_COLUMNS, MissingColumnsError, resolve_columns, validate_rows
 from spendlens.plans import categorizer_jobs as C
 from spendlens.sources.statement_files import load_statement_files, read_statement_files
-from spendlens.sources.workspace import new_run_dir
+from spendlens.sources.workspace import checkpoint_root, materialize, new_run_dir
 from spendlens.streaming.inbox import batch_lines, run_available
 
 
@@ -122,6 +122,15 @@ def test_a_backlog_of_small_files_shares_one_batch(spark):
     assert batches == [120]
 
 
+def test_materialized_rows_are_kept_once_and_compressed(spark):
+    root = checkpoint_root(spark).removeprefix("file:").lstrip("/")
+    rows = materialize(spark.range(20_000).select("id", F.repeat(F.lit("statement line "), 20).alias("text")))
+    assert rows.count() == 20_000 and rows.agg(F.sum("id")).first()[0] == 199_990_000
+    files = [f.removeprefix("file:") for f in rows.inputFiles()]
+    assert files and all(f.lstrip("/").startswith(root) for f in files)
+    assert sum(os.path.getsize(f) for f in files) < 20_000 * 300 / 10
+
+
 def test_amounts_too_large_for_the_ledger_are_rejected(spark):
     row = ("u1", "a.csv", 1, "12345678901234567890.00", "M", "T1", "False", dt.datetime(2025, 1, 1))
     lines = spark.createDataFrame([row, (*row[:2], 2, "7", *row[4:5], "T2", *row[6:])], (
