@@ -193,6 +193,31 @@ def test_cleaned_files_load_into_the_ledger(spark, sf0001):
     assert spark.read.parquet(f"{out}/bank_users").where("user_id = 'u1' and id is not null").count() == 1
 
 
+def test_many_cleaned_files_take_one_job_and_no_hadoop_copies(spark):
+    from spendlens.operators.clean_load import CLEAN_COLUMNS
+    from spendlens.operators.statements import STATEMENT_COLUMNS, clean_statements
+    from spendlens.sources.statement_files import read_clean_files, write_clean_csv
+
+    texts = ['say "hi"', "", None, "a,b\nc"]
+    names = ["a=b?.csv", "é/[1]:2.csv", "plain.csv"]
+    lines = [("u 1", name, k, *[texts[k] if c == "category" else None for c in STATEMENT_COLUMNS])
+             for name in names for k in range(4)]
+    schema = "user_id string, filename string, line_no long, " + ", ".join(f"{c} string" for c in STATEMENT_COLUMNS)
+    cleaned = clean_statements(spark.createDataFrame(lines, schema))
+    folder = new_run_dir(spark, "clean_files_test")
+    write_clean_csv(cleaned, folder)
+    files = [name for _, _, found in os.walk(folder) for name in found]
+    assert sorted(files) == ["_SUCCESS", *["part.csv"] * 3]  # neither checksums nor temporary files
+    rows = read_clean_files(spark, folder).collect()
+    assert {(r.filename, r.line_no, r.category) for r in rows} == {(n, k + 1, texts[k]) for n in names for k in range(4)}
+    by_spark = new_run_dir(spark, "clean_files_test")
+    cleaned.select("user_id", "filename", *CLEAN_COLUMNS).write.partitionBy("user_id", "filename").csv(by_spark)
+    folders = lambda top: {os.path.relpath(at, top) for at, _, found in os.walk(top) if any(f.endswith(".csv") for f in found)}
+    assert folders(folder) == folders(by_spark)
+    with pytest.raises(FileExistsError):
+        write_clean_csv(cleaned, folder)
+
+
 def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
     inbox = new_run_dir(spark, "inbox_test")
     cols = ("transaction_id", "transaction_date", "amount", "merchant", "description")
