@@ -458,10 +458,10 @@ def rescore_ledger_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: recompute flags and scores for the stored ledger, rewrite the ledger with
     them as a new snapshot and return the rows whose stored values differed."""
     from spendlens.sources.ledger_store import write_ledger
-    from spendlens.sources.workspace import new_run_dir
+    from spendlens.sources.workspace import materialize, new_run_dir
 
     tx = ledger(spark, tables_dir)
-    fresh = anomalies.detect_anomalies(tx)
+    fresh = materialize(anomalies.detect_anomalies(tx))  # for both the new ledger and the changes
     flag_cols = ["is_amount_anomaly", "is_frequency_anomaly", "is_merchant_anomaly", "anomaly_score"]
     stored = tx.select("id", *[F.col(c).alias(f"stored_{c}") for c in flag_cols])
     j = fresh.join(stored, "id")

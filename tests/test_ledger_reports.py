@@ -131,3 +131,8 @@ def test_dashboard_parts_equal_the_flat_reports(spark, sf001):
     ins = d.select("user_id", F.explode("insights").alias("i")).select("user_id", "i.*")
     gen = L.generate_insights(spark, sf001)
     assert ins.exceptAll(gen).count() == 0 and gen.exceptAll(ins).count() == 0
+
+
+def test_rescoring_detects_anomalies_once(spark, sf0001):
+    changed = L.rescore_ledger_anomalies(spark, sf0001)
+    assert "Window" not in changed._jdf.queryExecution().toString()
