@@ -21,6 +21,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -285,12 +286,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Rows (doc_id, ids, bytes): the bytes that each row's ids stand for; null ids stand for none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch["doc_id"], "ids": batch["ids"], "bytes": pa.array(texts, pa.binary())}
-            )
+            ids = batch["ids"]
+            texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": ids, "bytes": texts})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, bytes binary")
 
