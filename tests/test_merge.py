@@ -105,3 +105,17 @@ def test_register_users_gives_newcomers_new_ids(spark):
     assert {r.user_id: r.id for r in got if not r.is_new} == {"a": 4}
     new = [r.id for r in got if r.is_new]
     assert len(new) == len(set(new)) == 2 and min(new) > 4
+
+
+def test_collisions_need_no_shuffle_to_drop_copies(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    row = ("u1", "a.csv", 1, at, "T1", "5", "Shop")
+    lines = [row, row, ("u1", "a.csv", 2, at, "T1", "6", "Shop"), ("u2", "b.csv", 1, at + dt.timedelta(1), "T1", "7", "Shop")]
+    spark.createDataFrame(lines, "user_id string, filename string, line_no long, arrived_at timestamp, "
+                          "transaction_id string, amount string, merchant string").write.parquet(
+        f"{tmp_path}/statement_rows.parquet")
+    spark.createDataFrame([], "transaction_id string, user_id string").write.parquet(f"{tmp_path}/ledger_rows.parquet")
+    found = S.resolve_id_collisions(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("u1", "a.csv", 1, "T1", "T1", "kept"), ("u2", "b.csv", 1, "T1", "T1_u2", "renamed")]
+    assert "REPARTITION_BY_COL" not in found._jdf.queryExecution().toString()
