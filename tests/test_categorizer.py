@@ -144,3 +144,13 @@ def test_forest_beats_majority_class(spark, sf0001):
     top = split.groupBy("category").count().orderBy(F.desc("count")).first()["count"]
     assert out.model == "forest" and out.accuracy > top / split.count()
     assert out.n_test == split.count()
+
+
+def test_forest_trains_on_every_core(spark):
+    rows = spark.createDataFrame(
+        [(i, *t) for i, t in enumerate([("corner cafe", "Food"), ("city tram", "Transport")] * 20)],
+        "k int, clean_description string, category string")
+    fitted = cz.fit_categorizer(rows, ["k"], kind="forest", num_trees=2)
+    trained = fitted.model.summary.predictions
+    assert trained.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert trained.count() == 40
