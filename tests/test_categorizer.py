@@ -154,3 +154,18 @@ def test_forest_trains_on_every_core(spark):
     trained = fitted.model.summary.predictions
     assert trained.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert trained.count() == 40
+
+
+def test_logistic_training_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    texts = [("corner cafe", "Food")] * 6 + [("city tram", "Transport")] * 3 + [(None, "Food")] * 2
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "k int, clean_description string, category string")
+    fitted = cz.fit_categorizer(rows.withColumn("clean_description", counted("clean_description")), ["k"])
+    assert read.value == len(texts)
+    assert sorted(fitted.vocabulary.collect()) == sorted(tf.fit_vocabulary(rows, ["k"]).collect())
