@@ -207,7 +207,9 @@ class PrefixTokens:
         same, most = 0, min(len(data), len(self.data))
         while same < most and data[same] == self.data[same]:
             same += 1
-        self.replace(same, len(self.data), data[same:])
+        del self.last[same:], self._beginnings[same + 1 :]
+        self.data = data
+        self._fill(len(data))
 
     def tokens(self) -> list[int]:
         found, end, tokens = [], len(self.last), self.vocabulary.tokens
@@ -232,13 +234,22 @@ class TextEncoder:
         for known in (self.by_word, self.by_piece):
             if len(known) > REMEMBERED:
                 known.clear()
-        pieces = {word: self.split.findall(word) for word in words - self.by_word.keys()}
+        # Most words are a piece of their own; only the others are put together from several.
+        split, several, pieces = self.split.findall, {}, set()
+        for word in words - self.by_word.keys():
+            parts = split(word)
+            if len(parts) > 1:
+                several[word] = parts
+                pieces.update(parts)
+            else:
+                pieces.add(word)
         table = PrefixTokens(self.vocabulary)
-        for piece in sorted(set(chain.from_iterable(pieces.values())) - self.by_piece.keys()):
+        for piece in sorted(pieces - self.by_piece.keys()):
             table.change_to(piece.encode())
             self.by_piece[piece] = array("i", table.tokens()).tobytes()
-        for word, parts in pieces.items():
-            self.by_word[word] = b"".join(map(self.by_piece.__getitem__, parts))
+        by_piece = self.by_piece.__getitem__
+        self.by_word.update((word, by_piece(word)) for word in words - self.by_word.keys() - several.keys())
+        self.by_word.update((word, b"".join(map(by_piece, parts))) for word, parts in several.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of some texts; a single one is taken in sections, to hold fewer words at once."""
