@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import os
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.spend import user_spend
 from spendlens.operators.statements import REQUIRED_COLUMNS, MissingColumnsError, resolve_columns, validate_rows
 from spendlens.plans import categorizer_jobs as C
+from spendlens.sources import statement_files
 from spendlens.sources.statement_files import load_statement_files, read_statement_files
 from spendlens.sources.workspace import checkpoint_root, materialize, new_run_dir
 from spendlens.streaming.inbox import batch_lines, run_available
@@ -218,6 +220,27 @@ def test_many_cleaned_files_take_one_job_and_no_hadoop_copies(spark):
         write_clean_csv(cleaned, folder)
 
 
+def test_small_files_are_read_without_joins_and_long_ones_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(statement_files, "LINES_AT_ONCE", 10)
+    inbox = new_run_dir(spark, "inbox_test")
+    header = ["transaction_id", "transaction_date", "amount", "merchant", "description"]
+    for user in range(50):
+        _write(f"{inbox}/user_id=u{user}/a.csv", header, [[f"T{user}", "2025-01-02", "1", "M", None]])
+    for size in (9, 10, 11, 20, 35):
+        _write(f"{inbox}/user_id=a%3Ab/{size}.csv", header, [[f"{k}", "2025-01-02", "1", "M", ""] for k in range(1, size + 1)])
+    _write(f"{inbox}/user_id=a%3Ab/longer at the end.csv", header, [["1", "2025-01-02", "1", "M", ""]] * 30 + [["1"] * 6])
+    os.makedirs(f"{inbox}/user_id=z")
+    with gzip.open(f"{inbox}/user_id=z/packed.csv", "wt") as file:
+        file.write(",".join(header) + "\n\nT1,2025-01-02,1,M,D,,\n")
+    found = load_statement_files(spark, inbox)
+    assert "Join" not in found.lines._jdf.queryExecution().toString()
+    rows = found.lines.collect()
+    assert len(rows) == 50 + 85 + 1
+    assert all(r.transaction_id == str(r.row_seq) and r.description == "" for r in rows if r.user_id == "a:b")
+    assert [(r.row_seq, r.description) for r in rows if r.user_id == "z"] == [(1, "D")]
+    assert [(r.filename, r.has_longer_lines) for r in found.refused.collect()] == [("longer at the end.csv", True)]
+
+
 def test_positions_are_right_when_a_file_is_split_over_tasks(spark):
     inbox = new_run_dir(spark, "inbox_test")
     cols = ("transaction_id", "transaction_date", "amount", "merchant", "description")
